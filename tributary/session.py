@@ -9,7 +9,6 @@ a private folder made for it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,9 +63,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the checkpoint root for one job run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique folder path (not yet created) under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
