@@ -76,7 +76,8 @@ def with_default_title(vertex_ids: DataFrame, titles: DataFrame, default: str =
 
 
 def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
-             tol: float = DEFAULT_TOL, reset: float = RESET_PROB, max_rounds: int = 10_000) -> DataFrame:
+             tol: float = DEFAULT_TOL, reset: float = RESET_PROB, max_rounds: int = 10_000,
+             rounds_per_step: int = 1) -> DataFrame:
     """PageRank run until no vertex changes by more than ``tol``.
 
     Every vertex starts with rank = delta = ``reset``. In each round every
@@ -85,11 +86,12 @@ def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
     rank. When nothing is sent, ranks are scaled to sum to the vertex count.
 
     Scale: weighted edges (parallel edges folded into one weight) are cached
-    once, hash-partitioned by source, so each round only shuffles the active
-    deltas to meet them. Hot destinations are summed map-side before the
-    shuffle. Each round's deltas are checkpointed to the shared checkpoint
-    folder, which cuts lineage and survives a lost executor. Ranks are never
-    held per round; they are the sum of all deltas, computed once at the end.
+    once, hash-partitioned by source, so a round only moves the active deltas
+    to meet them; hot destinations are summed map-side before the shuffle.
+    Each step (``rounds_per_step`` chained rounds) ends with a checkpoint of
+    its deltas to the shared checkpoint folder: the plan stays one step deep
+    however many rounds run, and a lost executor costs at most one step.
+    Ranks are the sum of all checkpointed deltas, taken once at the end.
     """
     checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -99,28 +101,49 @@ def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
                 .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("w"))
                 .repartition(n_parts, "src")
                 .persist())
-    ids = vertex_ids.select("id").repartition(n_parts, "id").checkpoint()
-    delta = ids.select("id", F.lit(reset).alias("delta"))
-    history = [delta]
+
+    def one_round(delta: DataFrame) -> DataFrame:
+        active = delta.filter(F.col("delta") > tol)
+        return (active.join(weighted, active["id"] == weighted["src"])
+                .groupBy(F.col("dst").alias("id"))
+                .agg(F.sum(F.col("delta") * F.col("w")).alias("s"))
+                .select("id", ((1.0 - reset) * F.col("s")).alias("delta")))
+
+    frontier = (vertex_ids.select("id").repartition(n_parts, "id")
+                .select("id", F.lit(reset).alias("delta")).checkpoint())
+    history = [frontier]
     rounds = 0
     try:
         while True:
-            active = delta.filter(F.col("delta") > tol)
-            msgs = (active.join(weighted, active["id"] == weighted["src"])
-                    .groupBy(F.col("dst").alias("id"))
-                    .agg(F.sum(F.col("delta") * F.col("w")).alias("s"))
-                    .select("id", ((1.0 - reset) * F.col("s")).alias("delta")))
-            delta = msgs.checkpoint()
-            rounds += 1
-            if delta.isEmpty():
-                break
-            history.append(delta)
+            if rounds_per_step == 1:
+                frontier = one_round(frontier).checkpoint()
+                rounds += 1
+                if frontier.isEmpty():
+                    break
+                history.append(frontier)
+            else:
+                steps, d = [], frontier
+                for r in range(1, rounds_per_step + 1):
+                    d = one_round(d)
+                    steps.append(d.withColumn("round", F.lit(r)))
+                tagged = steps[0]
+                for t in steps[1:]:
+                    tagged = tagged.unionByName(t)
+                tagged = tagged.checkpoint()
+                last = tagged.agg(F.max("round")).first()[0]
+                if last is None:
+                    break
+                rounds += last
+                history.append(tagged.select("id", "delta"))
+                if last < rounds_per_step:
+                    break
+                frontier = tagged.filter(F.col("round") == rounds_per_step).select("id", "delta")
             if rounds >= max_rounds:
                 raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
         log.info("PageRank converged after %d rounds", rounds)
         total = history[0]
-        for d in history[1:]:
-            total = total.unionByName(d)
+        for h in history[1:]:
+            total = total.unionByName(h)
         rank = total.groupBy("id").agg(F.sum("delta").alias("rank")).checkpoint()
         factor = rank.agg((F.count(F.lit(1)) / F.sum("rank")).alias("f")).first()["f"]
         return rank.select("id", (F.col("rank") * F.lit(factor)).alias("rank"))

@@ -16,14 +16,13 @@ from pyspark.sql import SparkSession
 
 # Settings a job session wants: adaptive execution re-plans joins at run time
 # (broadcast only when the measured side is small, split skewed partitions),
-# UTC keeps epoch-aligned windows and date text stable, and dynamic partition
-# overwrite lets a retried micro-batch replace exactly its own folders.
+# and UTC keeps epoch-aligned windows and date text stable. (Sinks that must
+# replace only their own partitions ask for dynamic overwrite per write.)
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

@@ -82,12 +82,15 @@ def replay_in_time_order(df: DataFrame, ts: str, folder: str, chunks: int = 4,
 def land_json_by_second(df: DataFrame, ts: str, folder: str) -> None:
     """Write ``df`` as JSON Lines, one file per whole UTC second of ``ts``.
 
-    Rows are shuffled by their second so each second's file is written by one
-    task; folders are named ``second=<epoch seconds>``.
+    Rows are hash-partitioned by their second into a fixed number of tasks, so
+    each second's file is written by one task and the files are written in
+    parallel; folders are named ``second=<epoch seconds>``.
     """
     second = F.unix_seconds(epoch_bucket(ts, 1))
-    (df.withColumn("second", second).repartition("second")
-     .write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.withColumn("second", second).repartition(parts, "second")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
      .partitionBy("second").json(folder))
 
 

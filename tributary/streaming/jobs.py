@@ -114,19 +114,20 @@ def batch_word_count_files(lines: DataFrame, text_out: str, table_out: str, chec
     """Token counts per arrival batch, with no state carried between batches.
 
     Each arrival batch gets its own text folder ``batch=<epoch seconds>``
-    holding ``(word,n)`` lines; the same counts are kept as a typed table.
-    Dynamic partition overwrite makes a retried micro-batch replace exactly
-    the folders it wrote.
+    holding ``(word,n)`` lines, inside the folder of the micro-batch that
+    carried it (``batch_id=<id>``); the same counts are kept as a typed table.
+    A retried micro-batch overwrites exactly its own folder.
     """
     keyed = lines.select(F.unix_seconds(epoch_bucket(ts, seconds)).alias("batch"), value)
 
     def sink(batch, batch_id):
-        counts = w.word_count(w.words(batch, value, keep=("batch",), trimmed=True), "batch")
-        counts.persist()
-        sinks.overwrite_partitions(
-            counts.select(F.format_string("(%s,%d)", "word", "count").alias("value"), "batch"),
-            text_out, ["batch"], "text")
-        sinks.overwrite_partitions(counts, table_out, ["batch"])
+        counts = w.word_count(w.words(batch, value, keep=("batch",), trimmed=True), "batch").persist()
+        parts = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lines_out = (counts.repartition(parts, "batch")
+                     .select(F.format_string("(%s,%d)", "word", "count").alias("value"), "batch"))
+        (lines_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("batch").text(f"{text_out}/batch_id={batch_id}"))
+        sinks.write_batch(counts, table_out, batch_id)
         counts.unpersist()
     return _start(keyed.writeStream.foreachBatch(_each_batch(sink)), checkpoint, trigger)
 

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 def overwrite_partitions(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
                          options: dict | None = None) -> None:
-    """Write ``df`` under ``path`` partitioned by ``keys``, replacing only those partitions."""
-    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` under ``path`` partitioned by ``keys``, replacing only those partitions.
+
+    Rows are hash-partitioned on ``keys`` first, so each partition folder gets
+    one file and the folders are written by parallel tasks.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = (df.repartition(parts, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*keys).format(fmt))
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
