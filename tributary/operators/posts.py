@@ -63,22 +63,23 @@ def nulls_last(c):
 URGENT_COLUMNS = ["batch_start", "post_id", "id", "date", "user", "text", "location", "retweet", "hashtags"]
 
 
-def urgent_requests(posts: DataFrame, batch_seconds: int = 1) -> DataFrame:
+def urgent_requests(posts: DataFrame, batch_seconds: int = 1, columns=None) -> DataFrame:
     """Tracked, urgent posts, flattened and deduplicated on text per arrival batch.
 
     The batch is the ``batch_seconds``-long span of ``received_at`` aligned to
     the epoch. Within a batch one row per text survives: earliest
     ``created_at``, then smallest author id (nulls last), then smallest post
-    id. The same text in another batch is kept again.
+    id. The same text in another batch is kept again. ``columns`` limits the
+    survivor's carried columns (all stored columns and ``created_at`` by
+    default), which lets the scan read only what the caller needs.
     """
     flat = flatten_posts(urgent(tracked(posts))).withColumn(
         "batch_start", epoch_bucket("received_at", batch_seconds))
     order = F.struct(F.col("created_at"), F.col("id").isNull(), F.col("id"), F.col("post_id"))
-    cols = ["post_id", "id", "date", "user", "location", "retweet", "hashtags", "created_at"]
+    carried = [c for c in (columns or URGENT_COLUMNS + ["created_at"]) if c not in ("batch_start", "text")]
     best = (flat.groupBy("batch_start", "text")
-            .agg(F.min(F.struct(order.alias("o"), *[F.col(c) for c in cols])).alias("_s")))
-    return best.select(*[F.col(c) if c in ("batch_start", "text") else F.col(f"_s.{c}").alias(c)
-                         for c in URGENT_COLUMNS], F.col("_s.created_at").alias("created_at"))
+            .agg(F.min(F.struct(order.alias("o"), *[F.col(c) for c in carried])).alias("_s")))
+    return best.select("batch_start", "text", *[F.col(f"_s.{c}").alias(c) for c in carried])
 
 
 def urgent_global_dedup(posts: DataFrame) -> DataFrame:

@@ -70,11 +70,13 @@ def link_in_degree_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- people graph ---------------------------------------------------------------
 
+def _people(spark, data_dir):
+    return read_table(spark, data_dir, "people").select(F.col("person_id").alias("id"), "name", "age")
+
+
 def _people_graph(spark, data_dir):
-    people = read_table(spark, data_dir, "people").select(
-        F.col("person_id").alias("id"), "name", "age")
     relations = read_table(spark, data_dir, "relations")
-    return g.build_vertices(relations, people), relations
+    return g.build_vertices(relations, _people(spark, data_dir)), relations
 
 
 def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,16 +96,20 @@ def descending_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relation_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every relation with both endpoints' name and age."""
-    vertices, relations = _people_graph(spark, data_dir)
-    return g.triplets(relations, vertices).select(
+    """Every relation with both endpoints' name and age.
+
+    Endpoints without a people row carry null attributes, so the left joins
+    to the people table give the same rows as joining the full vertex set.
+    """
+    relations = read_table(spark, data_dir, "relations")
+    return g.triplets(relations, _people(spark, data_dir)).select(
         "src", "dst", "attr", "src_name", "src_age", "dst_name", "dst_age")
 
 
 def link_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sentence per relation naming who is linked to whom."""
-    vertices, relations = _people_graph(spark, data_dir)
-    return g.describe_links(g.triplets(relations, vertices, attrs=("name",)))
+    relations = read_table(spark, data_dir, "relations")
+    return g.describe_links(g.triplets(relations, _people(spark, data_dir), attrs=("name",)))
 
 
 def people_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +123,7 @@ def people_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "people_graph_report")
     deg = g.in_degrees(relations)
     deg.select(F.format_string("(%d,%d)", "id", "in_degree").alias("value")).write.text(f"{out}/in_degrees")
-    sentences = g.describe_links(g.triplets(relations, vertices, attrs=("name",)))
+    sentences = g.describe_links(g.triplets(relations, _people(spark, data_dir), attrs=("name",)))
     sentences.select(F.coalesce("sentence", F.lit("")).alias("value")).write.text(f"{out}/sentences")
     written = spark.read.text(f"{out}/in_degrees")
     return spark.range(1).select(

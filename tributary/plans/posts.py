@@ -62,7 +62,7 @@ def urgent_posts_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     batch key is a column of the data, so the table is derived here with the
     same operator the streaming job runs in each micro-batch.
     """
-    return ops.per_location(ops.urgent_requests(_posts(spark, data_dir)))
+    return ops.per_location(ops.urgent_requests(_posts(spark, data_dir), columns=["location"]))
 
 
 def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,7 +194,7 @@ def urgent_blood_requests(posts: DataFrame, out: str, checkpoint: str, trigger:
         rows = post_ops.urgent_requests(batch)
         if rows.isEmpty():
             return
-        ordered = rows.orderBy("batch_start", "created_at", "post_id").drop("created_at")
+        ordered = rows.orderBy("batch_start", "created_at", "post_id").select(*post_ops.URGENT_COLUMNS)
         if fail_in_batch is not None and batch_id == fail_in_batch:
             sinks.write_batch(ordered.limit(max(1, ordered.count() // 2)), out, batch_id)
             raise RuntimeError(f"stopped inside batch {batch_id}")
