@@ -81,3 +81,39 @@ def test_pagerank_dangling_and_isolated(spark):
     assert set(ranks) == {1, 2, 3, 4}
     assert abs(sum(ranks.values()) - 4) < 1e-9
     assert ranks[1] == pytest.approx(ranks[4])
+
+
+def python_pagerank(vertices, edges, tol=1e-4, reset=0.15):
+    out = {}
+    for s, _ in edges:
+        out[s] = out.get(s, 0) + 1
+    rank = {v: reset for v in vertices}
+    delta = dict(rank)
+    while True:
+        msgs = {}
+        for s, d in edges:
+            if delta.get(s, 0) > tol:
+                msgs[d] = msgs.get(d, 0.0) + delta[s] / out[s]
+        if not msgs:
+            break
+        delta = {v: (1 - reset) * m for v, m in msgs.items()}
+        for v, x in delta.items():
+            rank[v] += x
+    total = sum(rank.values())
+    return {v: r * len(rank) / total for v, r in rank.items()}
+
+
+def test_pagerank_with_a_hot_source_matches_brute_force(spark):
+    import random
+    rnd = random.Random(7)
+    edges = [(0, rnd.randrange(1, 200)) for _ in range(900)]
+    edges += [(rnd.randrange(1, 200), rnd.randrange(0, 200)) for _ in range(600)]
+    edges += [(5, 5), (5, 6), (5, 6)]
+    verts = sorted({v for e in edges for v in e} | {999})
+    want = python_pagerank(verts, edges)
+    got = {r.id: r.rank for r in g.pagerank(
+        spark, spark.createDataFrame([(v,) for v in verts], "id long"),
+        spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got.keys() == want.keys()
+    for v in want:
+        assert got[v] == pytest.approx(want[v], rel=1e-9)

@@ -77,7 +77,7 @@ def with_default_title(vertex_ids: DataFrame, titles: DataFrame, default: str =
 
 def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
              tol: float = DEFAULT_TOL, reset: float = RESET_PROB, max_rounds: int = 10_000,
-             rounds_per_step: int = 1) -> DataFrame:
+             rounds_per_step: int = 1, salts: int = 16) -> DataFrame:
     """PageRank run until no vertex changes by more than ``tol``.
 
     Every vertex starts with rank = delta = ``reset``. In each round every
@@ -88,6 +88,10 @@ def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
     Scale: weighted edges (parallel edges folded into one weight) are cached
     once, hash-partitioned by source, so a round only moves the active deltas
     to meet them; hot destinations are summed map-side before the shuffle.
+    Sources with very many out-edges (more than a 1/(4 x partitions) share of
+    all edges, so at most 4 x partitions of them) have their edges split over
+    ``salts`` buckets by destination, and only their deltas are copied to
+    every bucket: no task holds a hot source's whole edge list.
     Each step (``rounds_per_step`` chained rounds) ends with a checkpoint of
     its deltas to the shared checkpoint folder: the plan stays one step deep
     however many rounds run, and a lost executor costs at most one step.
@@ -95,16 +99,28 @@ def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
     """
     checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).persist()
+    n_edges = out_deg.agg(F.sum("out_degree")).first()[0] or 0
+    hot_above = max(1, n_edges // (4 * n_parts))
+    hot = out_deg.filter(F.col("out_degree") > hot_above).select(
+        F.col("src").alias("hot_src"), F.lit(True).alias("hot")).checkpoint()
     weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
                 .join(out_deg, "src")
-                .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("w"))
-                .repartition(n_parts, "src")
+                .join(F.broadcast(hot), F.col("src") == F.col("hot_src"), "left")
+                .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("w"),
+                        F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(salts)))
+                        .otherwise(F.lit(0)).cast("int").alias("salt"))
+                .repartition(n_parts, "src", "salt")
                 .persist())
+    out_deg.unpersist()
+    all_salts = F.array(*[F.lit(i) for i in range(salts)])
 
     def one_round(delta: DataFrame) -> DataFrame:
-        active = delta.filter(F.col("delta") > tol)
-        return (active.join(weighted, active["id"] == weighted["src"])
+        active = (delta.filter(F.col("delta") > tol)
+                  .join(F.broadcast(hot), F.col("id") == F.col("hot_src"), "left")
+                  .select("id", "delta", F.explode(F.when(F.col("hot"), all_salts)
+                                                  .otherwise(F.array(F.lit(0)))).alias("s_")))
+        return (active.join(weighted, (active["id"] == weighted["src"]) & (active["s_"] == weighted["salt"]))
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.sum(F.col("delta") * F.col("w")).alias("s"))
                 .select("id", ((1.0 - reset) * F.col("s")).alias("delta")))
