@@ -13,6 +13,7 @@ GRAPH = {"parse_link_lines": graphs.parse_link_lines,
          "titled_vertices": graphs.titled_vertices,
          "link_in_degree_top": graphs.link_in_degree_top,
          "in_degrees": graphs.in_degrees,
+         "relation_out_degrees": graphs.relation_out_degrees,
          "vertices_aged_28": graphs.vertices_aged_28,
          "descending_edges": graphs.descending_edges,
          "relation_triplets": graphs.relation_triplets,

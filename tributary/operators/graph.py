@@ -40,6 +40,11 @@ def in_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
 
 
+def out_degrees(edges: DataFrame) -> DataFrame:
+    """Outgoing edges per vertex; vertices with none have no row."""
+    return edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
+
+
 def count_vertices(vertices: DataFrame, predicate: Column) -> DataFrame:
     """One row: vertices passing ``predicate``."""
     return vertices.filter(predicate).agg(F.count(F.lit(1)).alias("n"))

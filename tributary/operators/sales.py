@@ -127,6 +127,22 @@ def sales_per_seller(sales: DataFrame, sellers: DataFrame) -> DataFrame:
                     F.coalesce("pieces", F.lit(0)).cast("long").alias("pieces")))
 
 
+def seller_daily_target_attainment(sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Pieces each seller sold on each dated day against the seller's daily target.
+
+    Sales are summed per (seller, date) first, so a busy seller becomes one
+    row per day before meeting the (fixed-size) seller table. Rows without a
+    date cannot count toward a day and are left out.
+    """
+    daily = (sales.filter(F.col("date").isNotNull())
+             .groupBy("seller_id", "date")
+             .agg(F.count(F.lit(1)).alias("sales_count"),
+                  F.coalesce(F.sum(F.col("num_pieces_sold").cast("long")), F.lit(0)).alias("pieces")))
+    return (daily.join(sellers.select("seller_id", "seller_name", "daily_target"), "seller_id")
+            .select("seller_id", "seller_name", "date", "sales_count", "pieces", "daily_target",
+                    (F.col("pieces") >= F.col("daily_target")).alias("target_met")))
+
+
 OVERVIEW_SQL = """
 SELECT (SELECT count(*) FROM {products}) AS products_rows,
        (SELECT count(*) FROM {sales}) AS sales_rows,

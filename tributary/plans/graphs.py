@@ -84,6 +84,11 @@ def in_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.in_degrees(read_table(spark, data_dir, "relations"))
 
 
+def relation_out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outgoing relations per person vertex (high fan-out sources drive PageRank cost)."""
+    return g.out_degrees(read_table(spark, data_dir, "relations"))
+
+
 def vertices_aged_28(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of person vertices aged exactly 28."""
     vertices, _ = _people_graph(spark, data_dir)

@@ -68,6 +68,11 @@ def sales_per_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sales_per_seller(_sales(spark, data_dir), read_table(spark, data_dir, "sellers"))
 
 
+def seller_daily_target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces sold per seller and day against the seller's daily target."""
+    return ops.seller_daily_target_attainment(_sales(spark, data_dir), read_table(spark, data_dir, "sellers"))
+
+
 def sales_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop report: table sizes, per-day figures and mean revenue per sale.
 
