@@ -108,3 +108,16 @@ def test_review_training_and_sql_scoring(spark):
     own = serve.score_texts(model, read_table(spark, d, "reviews"), "ReviewText", ["review_id"])
     joined = sql.join(own, "review_id")
     assert joined.filter(F.col("prediction") != F.col("positive")).count() == 0
+
+
+def test_model_quality_laws_at_larger_scale(spark):
+    import os
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    if not os.path.isdir(d):
+        pytest.skip("no sf0.1 data")
+    heart = models.heart_gbt_training(spark, d).first()
+    if heart.test_rows >= 1000:
+        assert heart.auc_roc >= 0.68 and heart.log_loss_reduction > 0
+    text = models.review_sentiment_training(spark, d).first()
+    if text.test_rows >= 500:
+        assert text.auc_roc >= 0.78

@@ -28,3 +28,15 @@ def in_test_split(key: Column | str, seed: int = 42, test_fraction: float = 0.2)
     text = F.concat(F.lit(f"{seed}:"), _col(key).cast("string"))
     bucket = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
     return bucket < F.lit(test_fraction * 2 ** 32)
+
+
+def train_test_split(df, key: str | None = None, test_fraction: float = 0.2, seed: int = 42):
+    """(train, test) frames: by a seeded key hash when ``key`` is given, else by randomSplit.
+
+    The keyed split is reproducible across runs and partitionings, and keeps
+    all rows of one key on one side.
+    """
+    if key is None:
+        return tuple(df.randomSplit([1.0 - test_fraction, test_fraction], seed))
+    flag = in_test_split(F.col(key), seed, test_fraction)
+    return df.filter(~flag), df.filter(flag)

@@ -28,6 +28,17 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
         pf.hashtags("text").alias("hashtags"))
 
 
+def order_posts(df: DataFrame, legacy: bool = False) -> DataFrame:
+    """Posts in creation order (ties by post id).
+
+    ``legacy=True`` sorts by the Java-style date text instead, which orders
+    alphabetically by weekday name first (Fri before Mon), as text dates do.
+    """
+    if legacy:
+        return df.orderBy(pf.format_post_date("created_at"), "post_id")
+    return df.orderBy("created_at", "post_id")
+
+
 def tracked(posts: DataFrame, terms=pf.TRACKED_TERMS) -> DataFrame:
     """Posts holding one of ``terms`` as a whole term, any case."""
     return posts.filter(pf.matches_any_term("text", terms))

@@ -21,3 +21,10 @@ def reference_sql(name: str) -> str:
 
 def reference_sql_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+
+
+def sql_over_views(spark, sql: str, **tables):
+    """Register each keyword DataFrame as a temporary view of that name and run ``sql``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

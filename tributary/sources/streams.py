@@ -37,6 +37,12 @@ def stream_files(spark: SparkSession, folder: str, schema: StructType, fmt: str
     return reader.load(folder)
 
 
+def stream_posts(spark: SparkSession, folder: str, files_per_trigger: int | None = 1000) -> DataFrame:
+    """Landed JSON Lines posts as a stream with the declared nested post schema."""
+    from ..schemas import POST_SCHEMA
+    return stream_files(spark, folder, POST_SCHEMA, "json", files_per_trigger)
+
+
 def stream_table(spark: SparkSession, table_path: str) -> DataFrame:
     """Read one stored Parquet table file as a stream (one micro-batch per file)."""
     folder, name = table_path.rstrip("/").rsplit("/", 1)

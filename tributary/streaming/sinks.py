@@ -70,3 +70,16 @@ def latest_published(spark, path: str) -> DataFrame:
     table = spark.read.parquet(path)
     last = table.agg(F.max("batch_id")).first()[0]
     return table.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+def sink_stream(sdf: DataFrame, checkpoint: str, mode: str = "complete", fmt: str = "console",
+                trigger: dict | None = None, options: dict | None = None):
+    """Start ``sdf`` into a built-in sink (console, memory, parquet, json, ...).
+
+    Complete mode republishes the whole result each trigger; append mode
+    publishes only new rows (file sinks accept append only).
+    """
+    writer = sdf.writeStream.outputMode(mode).format(fmt).option("checkpointLocation", checkpoint)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
