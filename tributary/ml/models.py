@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from .features import text_grams
 
 
-def boosted_trees_pipeline(features, label: str = "label", max_iter: int = 30, max_depth: int = 4,
-                           step: float = 0.1, seed: int = 42) -> Pipeline:
+def boosted_trees_pipeline(features, label: str = "label", max_iter: int = 15, max_depth: int = 4,
+                           step: float = 0.2, seed: int = 42) -> Pipeline:
     """Feature vector (unscaled, in ``features`` order) then a boosted tree classifier."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(features), outputCol="features"),
