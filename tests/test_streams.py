@@ -54,3 +54,32 @@ def test_batch_word_count_files(spark, small_dir):
     got = {(int(r.batch_start.timestamp()), r.word): r["count"]
            for r in streams.batch_word_count_files(spark, small_dir).collect()}
     assert got == dict(want)
+
+
+def _two_part_replay(spark, data_dir, table, ts, run, part):
+    from tributary.sources import streams as src
+    df = read_table(spark, data_dir, table)
+    src.replay_in_time_order(df, ts, f"{run}/source", chunks=4, only=range(0, 2) if part == 0 else range(2, 4))
+    return src.stream_files(spark, f"{run}/source", df.schema, "parquet", files_per_trigger=1)
+
+
+def test_sequence_log_survives_restart(spark, small_dir):
+    from tributary.session import fresh_dir
+    from tributary.streaming import jobs
+    run = fresh_dir(spark, "test_sequence_restart")
+    for part in (0, 1):
+        posts = _two_part_replay(spark, small_dir, "posts", "received_at", run, part)
+        jobs.run_to_end(jobs.post_sequence_log(posts, f"{run}/out", f"{run}/state", f"{run}/checkpoint"))
+    got = spark.read.parquet(f"{run}/out").select("seq", "post_id", "received_at", "text", "domains")
+    assert_same(got, small_dir, reference_sql("post_sequence_log"))
+
+
+def test_running_count_restart_counts_once(spark, small_dir):
+    from tributary.session import fresh_dir
+    from tributary.streaming import jobs, sinks
+    run = fresh_dir(spark, "test_running_restart")
+    for part in (0, 1):
+        events = _two_part_replay(spark, small_dir, "line_events", "arrived_at", run, part)
+        jobs.run_to_end(jobs.running_word_count(w.decode_lines(events), f"{run}/out", f"{run}/checkpoint"))
+    got = sinks.latest_published(spark, f"{run}/out").select("word", "count")
+    assert rows_of_spark(got) == rows_of_spark(lines.token_frequencies(spark, small_dir))

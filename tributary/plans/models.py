@@ -41,7 +41,6 @@ def _model_path(spark, job, data_dir, table):
 
 def _metrics_row(scored: DataFrame) -> DataFrame:
     """One row of hold-out metrics from (label, score, probability, prediction)."""
-    scored = scored.persist()
     cls = m.classification_metrics(scored)
     curve = m.curve_metrics(scored)
     loss = m.log_loss_metrics(scored)
@@ -108,13 +107,15 @@ def heart_gbt_training(spark: SparkSession, data_dir: str) -> DataFrame:
     test = rows.filter("is_test")
     counts = rows.agg(F.count_if(~F.col("is_test")).cast("long").alias("train_rows"),
                       F.count_if("is_test").cast("long").alias("test_rows"))
-    metrics = _metrics_row(_scored_for_metrics(model, test))
+    scored = _scored_for_metrics(model, test).persist()
+    metrics = _metrics_row(scored)
     out = spark.range(1).select(counts.select("train_rows").scalar().alias("train_rows"),
                                 counts.select("test_rows").scalar().alias("test_rows"),
                                 *[metrics.select(c).scalar().alias(c) for c in metrics.columns])
     out.write.parquet(f"{run}/metrics")
     result = spark.read.parquet(f"{run}/metrics")
     result.show(truncate=False)
+    scored.unpersist()
     rows.unpersist()
     return result
 
@@ -243,13 +244,15 @@ def review_sentiment_training(spark: SparkSession, data_dir: str) -> DataFrame:
                   rows.select("grams").schema)
     counts = rows.agg(F.count_if(~F.col("is_test")).cast("long").alias("train_rows"),
                       F.count_if("is_test").cast("long").alias("test_rows"))
-    metrics = _metrics_row(_scored_for_metrics(model, rows.filter("is_test")))
+    scored = _scored_for_metrics(model, rows.filter("is_test")).persist()
+    metrics = _metrics_row(scored)
     out = spark.range(1).select(counts.select("train_rows").scalar().alias("train_rows"),
                                 counts.select("test_rows").scalar().alias("test_rows"),
                                 *[metrics.select(c).scalar().alias(c) for c in metrics.columns])
     out.write.parquet(f"{run}/metrics")
     result = spark.read.parquet(f"{run}/metrics")
     result.show(truncate=False)
+    scored.unpersist()
     rows.unpersist()
     return result
 

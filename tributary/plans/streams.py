@@ -112,7 +112,8 @@ def post_sequence_log(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "post_sequence_log")
     posts = _replay(spark, data_dir, "posts", "received_at", run)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    jobs.run_to_end(jobs.post_sequence_log(posts, f"{run}/out", f"{run}/checkpoint", parts=parts))
+    jobs.run_to_end(jobs.post_sequence_log(posts, f"{run}/out", f"{run}/state", f"{run}/checkpoint",
+                                           parts=parts))
     return spark.read.parquet(f"{run}/out").select("seq", "post_id", "received_at", "text", "domains")
 
 

@@ -51,20 +51,25 @@ def stream_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def replay_in_time_order(df: DataFrame, ts: str, folder: str, chunks: int = 4,
-                         align_seconds: int = 60, fmt: str = "parquet", only=None) -> list[str]:
+                         align_seconds: int = 60, fmt: str = "parquet", only=None,
+                         rows_per_chunk: int = 5_000_000) -> list[str]:
     """Write ``df`` as ``chunks`` files in ``ts`` order, cut at aligned spans.
 
     Each file covers a contiguous time range whose edges are multiples of
     ``align_seconds`` since the epoch, so every arrival batch of that length
     or shorter lies in one file. Files are written one after another, giving
     increasing modification times, which is the order a file stream reads
-    them in. ``only`` limits the write to those chunk numbers, so a replay
+    them in. Each file is written by one task, so the chunk count grows with
+    the table (at least one chunk per ``rows_per_chunk`` rows); files can
+    still be read by many tasks, one per row group. ``only`` limits the write
+    to those chunk numbers, so a replay
     can deliver the first part of a stream now and the rest later. Returns
     the chunk folders written, in order.
     """
-    span = df.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
+    span = df.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if span.lo is None:
         return []
+    chunks = max(chunks, -(-span.n // rows_per_chunk))
     lo = int(span.lo.timestamp()) // align_seconds * align_seconds
     hi = (int(span.hi.timestamp()) // align_seconds + 1) * align_seconds
     units = (hi - lo) // align_seconds

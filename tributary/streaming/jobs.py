@@ -158,25 +158,31 @@ def hashtag_running_word_count(posts: DataFrame, out: str, checkpoint: str,
     return running_word_count(lines, out, checkpoint, trigger=trigger)
 
 
-def post_sequence_log(posts: DataFrame, out: str, checkpoint: str, tag: str = pf.DEFAULT_HASHTAG,
-                      parts: int = 8, trigger: dict | None = None) -> StreamingQuery:
+def post_sequence_log(posts: DataFrame, out: str, state: str, checkpoint: str,
+                      tag: str = pf.DEFAULT_HASHTAG, parts: int = 8,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Number every received post carrying ``tag`` from 1, without gaps.
 
     Within a micro-batch, rows are numbered by arrival second, then
-    created_at, post_id and received_at; the offset is the number of rows
-    stored by earlier batch ids, so a retried batch reuses its numbers.
+    created_at, post_id and received_at. The offset is the running total
+    stored in ``state`` (one row per batch id) by the latest earlier batch,
+    so a retried batch reuses its numbers and no batch re-reads the log.
     """
     rows = post_ops.tagged(posts, tag).select(
         epoch_bucket("received_at", 1).alias("second"), "created_at", "post_id", "received_at", "text",
         pf.annotation_domains("context_annotations").alias("domains"))
 
     def sink(batch, batch_id):
-        earlier = sinks.read_batches(batch.sparkSession, out, before=batch_id)
-        start = 0 if earlier is None else earlier.count()
+        spark = batch.sparkSession
+        earlier = sinks.read_batches(spark, state, before=batch_id)
+        start = 0 if earlier is None else (earlier.agg(F.max("through")).first()[0] or 0)
         order = [F.col("second"), F.col("created_at"), F.col("post_id"), F.col("received_at")]
         numbered = number_rows(batch, order, parts, start)
         sinks.write_batch(numbered.select("seq", "post_id", "received_at", "text", "domains"),
                           out, batch_id)
+        n = batch.count()
+        sinks.write_batch(spark.range(1).select(F.lit(start + n).cast("long").alias("through")),
+                          state, batch_id)
     return _start(rows.writeStream.foreachBatch(_each_batch(sink)), checkpoint, trigger)
 
 
