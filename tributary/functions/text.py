@@ -33,9 +33,3 @@ def split_on_space_trimmed(text: Column | str) -> Column:
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))
-
-
-def word_runs(text: Column | str) -> Column:
-    """Maximal runs of Unicode letters and digits, in order."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(c, F.lit(r"([\p{L}\p{Nd}]+)"), 1)
