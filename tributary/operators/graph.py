@@ -107,25 +107,29 @@ def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).persist()
     n_edges = out_deg.agg(F.sum("out_degree")).first()[0] or 0
     hot_above = max(1, n_edges // (4 * n_parts))
-    hot = out_deg.filter(F.col("out_degree") > hot_above).select(
-        F.col("src").alias("hot_src"), F.lit(True).alias("hot")).checkpoint()
+    # At most 4 x partitions sources can pass this bar, so their ids are a
+    # small, bounded list of scalars.
+    hot_ids = [r.src for r in out_deg.filter(F.col("out_degree") > hot_above).select("src").collect()]
+    is_hot = F.col("src").isin(hot_ids) if hot_ids else F.lit(False)
     weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
                 .join(out_deg, "src")
-                .join(F.broadcast(hot), F.col("src") == F.col("hot_src"), "left")
                 .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("w"),
-                        F.when(F.col("hot"), F.pmod(F.xxhash64("dst"), F.lit(salts)))
+                        F.when(is_hot, F.pmod(F.xxhash64("dst"), F.lit(salts)))
                         .otherwise(F.lit(0)).cast("int").alias("salt"))
-                .repartition(n_parts, "src", "salt")
+                .repartition(n_parts, *(["src", "salt"] if hot_ids else ["src"]))
                 .persist())
     out_deg.unpersist()
     all_salts = F.array(*[F.lit(i) for i in range(salts)])
 
     def one_round(delta: DataFrame) -> DataFrame:
-        active = (delta.filter(F.col("delta") > tol)
-                  .join(F.broadcast(hot), F.col("id") == F.col("hot_src"), "left")
-                  .select("id", "delta", F.explode(F.when(F.col("hot"), all_salts)
-                                                  .otherwise(F.array(F.lit(0)))).alias("s_")))
-        return (active.join(weighted, (active["id"] == weighted["src"]) & (active["s_"] == weighted["salt"]))
+        active = delta.filter(F.col("delta") > tol)
+        if not hot_ids:
+            joined = active.join(weighted, active["id"] == weighted["src"])
+        else:
+            spread = active.select("id", "delta", F.explode(
+                F.when(F.col("id").isin(hot_ids), all_salts).otherwise(F.array(F.lit(0)))).alias("s_"))
+            joined = spread.join(weighted, (spread["id"] == weighted["src"]) & (spread["s_"] == weighted["salt"]))
+        return (joined
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.sum(F.col("delta") * F.col("w")).alias("s"))
                 .select("id", ((1.0 - reset) * F.col("s")).alias("delta")))

@@ -121,8 +121,8 @@ def people_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people-graph job: one row of counts, with side outputs.
 
     The in-degree rows and the link sentences are the printed side outputs;
-    since they grow with the graph they are written as text to a run folder
-    instead of being pulled to the driver.
+    since they grow with the graph they are written in full as text to a run
+    folder, and only a console preview of each is printed.
     """
     vertices, relations = _people_graph(spark, data_dir)
     out = fresh_dir(spark, "people_graph_report")
@@ -131,6 +131,8 @@ def people_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
     sentences = g.describe_links(g.triplets(relations, _people(spark, data_dir), attrs=("name",)))
     sentences.select(F.coalesce("sentence", F.lit("")).alias("value")).write.text(f"{out}/sentences")
     written = spark.read.text(f"{out}/in_degrees")
+    written.show(20, truncate=False)
+    spark.read.text(f"{out}/sentences").show(20, truncate=False)
     return spark.range(1).select(
         written.agg(F.count(F.lit(1))).scalar().alias("in_degree_rows"),
         g.count_vertices(vertices, F.col("age") == 28).scalar().alias("aged_28"),
