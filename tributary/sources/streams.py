@@ -74,15 +74,15 @@ def replay_in_time_order(df: DataFrame, ts: str, folder: str, chunks: int = 4,
     hi = (int(span.hi.timestamp()) // align_seconds + 1) * align_seconds
     units = (hi - lo) // align_seconds
     step = max(1, -(-units // chunks))
-    bucket = F.unix_seconds(epoch_bucket(ts, align_seconds))
     paths = []
     for i, start in enumerate(range(lo, hi, step * align_seconds)):
         if only is not None and i not in only:
             continue
         end = start + step * align_seconds
-        part = df.filter((bucket >= start) & (bucket < end)).orderBy(ts)
+        in_range = (F.col(ts) >= F.timestamp_seconds(F.lit(start))) & (F.col(ts) < F.timestamp_seconds(F.lit(end)))
+        part = df.filter(in_range).coalesce(1).sortWithinPartitions(ts)
         path = f"{folder}/chunk={i:05d}"
-        writer = part.coalesce(1).write.mode("overwrite")
+        writer = part.write.mode("overwrite")
         if fmt == "json":
             writer = writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         writer.format(fmt).save(path)
