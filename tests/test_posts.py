@@ -43,3 +43,21 @@ def test_hashtags_and_domains(spark):
     assert rows[0].h == ["#x", "#x", "#", "#help!"] and rows[0].d == "B,A"
     assert rows[1].h == [] and rows[1].d == ""
     assert rows[2].d == ""
+
+
+def test_approx_distinct_users_within_five_percent(spark, small_dir, odd_dir):
+    import collections
+    import os
+    import pyarrow.parquet as pq
+    for d in (small_dir, odd_dir):
+        t = pq.read_table(os.path.join(d, "posts.parquet"), columns=["created_at", "user"]).to_pylist()
+        exact = collections.defaultdict(set)
+        for r in t:
+            start = int(r["created_at"].timestamp()) // 60 * 60
+            exact[start].add(r["user"]["id"] if r["user"] else None)
+        got = {int(r.window_start.timestamp()): r.approx_users
+               for r in posts.approx_distinct_users_per_window(spark, d).collect()}
+        assert got.keys() == exact.keys()
+        for k, users in exact.items():
+            n = len({u for u in users if u is not None})
+            assert abs(got[k] - n) <= 0.05 * n

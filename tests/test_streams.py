@@ -83,3 +83,24 @@ def test_running_count_restart_counts_once(spark, small_dir):
         jobs.run_to_end(jobs.running_word_count(w.decode_lines(events), f"{run}/out", f"{run}/checkpoint"))
     got = sinks.latest_published(spark, f"{run}/out").select("word", "count")
     assert rows_of_spark(got) == rows_of_spark(lines.token_frequencies(spark, small_dir))
+
+
+def test_windowed_counts_match_python(spark, small_dir):
+    import os
+    import pyarrow.parquet as pq
+    t = pq.read_table(os.path.join(small_dir, "line_events.parquet"), columns=["event_id", "arrived_at"])
+    second = {e: int(ts.timestamp() * 1_000_000) for e, ts in zip(t.column("event_id").to_pylist(),
+                                                                  t.column("arrived_at").to_pylist())}
+    want = collections.Counter()
+    for e, line in python_lines(small_dir):
+        us = second[e]
+        start = us - us % 5_000_000
+        for tok in line.split(" "):
+            want[(start, tok)] += 1
+            want[(start - 5_000_000, tok)] += 1
+    got = {}
+    for r in streams.windowed_word_count(spark, small_dir).collect():
+        start = int(r.window_start.timestamp() * 1_000_000)
+        assert int(r.window_end.timestamp() * 1_000_000) - start == 10_000_000
+        got[(start, r.word)] = r["count"]
+    assert got == dict(want)
