@@ -51,11 +51,40 @@ def kmeans(features_df: DataFrame, k: int = 3, tol: float = 1e-6, max_iter: int
 
 
 def save_model(model: PipelineModel, path: str, input_schema) -> None:
-    """Save a fitted pipeline with the schema of the columns it expects."""
-    model.write().overwrite().save(path)
+    """Save a fitted pipeline, and the schema of the columns it expects, to a new folder."""
+    model.write().save(path)
     spark = SparkSession.getActiveSession()
-    spark.createDataFrame([(input_schema.json(),)], "schema string").coalesce(1).write.mode(
-        "overwrite").text(f"{path}/input_schema")
+    spark.createDataFrame([(input_schema.json(),)], "schema string").coalesce(1).write.text(
+        f"{path}/input_schema")
+
+
+def publish_model(model: PipelineModel, home: str, input_schema) -> str:
+    """Save a new version of a model under ``home`` and record it in ``home/_index``.
+
+    Versions are never overwritten or removed; :func:`latest_model` loads the
+    most recently recorded one. Returns the version's folder.
+    """
+    import time
+    import uuid
+    spark = SparkSession.getActiveSession()
+    stamp = time.time_ns()
+    path = f"{home}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+    save_model(model, path, input_schema)
+    spark.createDataFrame([(stamp, path)], "saved_ns long, path string").coalesce(1).write.mode(
+        "append").parquet(f"{home}/_index")
+    return path
+
+
+def latest_model(home: str):
+    """(path, model) of the newest version recorded under ``home``, or (None, None)."""
+    spark = SparkSession.getActiveSession()
+    try:
+        row = spark.read.parquet(f"{home}/_index").orderBy(F.desc("saved_ns")).first()
+    except Exception:
+        return None, None
+    if row is None:
+        return None, None
+    return row.path, PipelineModel.load(row.path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -1,9 +1,10 @@
 """Model jobs: file landing, boosted trees, k-means, text sentiment and scoring.
 
 Fitted models live under ``<checkpoint root>/models/<job>-<input key>``,
-where the key identifies the input table (path, size and modification time).
-Scoring jobs load the model their training job saved for the same input,
-and run that training job first when there is none yet.
+where the key identifies the input table (path, size and modification time);
+each training run adds a new version there and records it in an index.
+Scoring jobs load the latest version their training job saved for the same
+input, and run that training job first when there is none yet.
 """
 
 from __future__ import annotations
@@ -102,8 +103,8 @@ def heart_gbt_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heart model job: CSV in, valid rows, seeded 80/20 split, boosted trees, metrics, save."""
     run = fresh_dir(spark, "heart_gbt_training")
     rows, model = _fit_heart(spark, data_dir, run)
-    path = _model_path(spark, "heart_gbt", data_dir, "heart_records")
-    mm.save_model(model, path, rows.select(*h.FEATURES).schema)
+    mm.publish_model(model, _model_path(spark, "heart_gbt", data_dir, "heart_records"),
+                     rows.select(*h.FEATURES).schema)
     test = rows.filter("is_test")
     counts = rows.agg(F.count_if(~F.col("is_test")).cast("long").alias("train_rows"),
                       F.count_if("is_test").cast("long").alias("test_rows"))
@@ -122,11 +123,11 @@ def heart_gbt_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heart_model(spark: SparkSession, data_dir: str):
     """(path, model) of the saved heart model for this input, training it if needed."""
-    path = _model_path(spark, "heart_gbt", data_dir, "heart_records")
-    model = mm.try_load(path)
+    home = _model_path(spark, "heart_gbt", data_dir, "heart_records")
+    path, model = mm.latest_model(home)
     if model is None:
         heart_gbt_training(spark, data_dir)
-        model = mm.load_model(path)
+        path, model = mm.latest_model(home)
     return path, model
 
 
@@ -240,8 +241,8 @@ def review_sentiment_training(spark: SparkSession, data_dir: str) -> DataFrame:
                     in_test_split(F.col("review_id")).alias("is_test"))
             .persist())
     model = mm.text_classifier_pipeline().fit(rows.filter(~F.col("is_test")))
-    mm.save_model(model, _model_path(spark, "review_sentiment", data_dir, "reviews"),
-                  rows.select("grams").schema)
+    mm.publish_model(model, _model_path(spark, "review_sentiment", data_dir, "reviews"),
+                     rows.select("grams").schema)
     counts = rows.agg(F.count_if(~F.col("is_test")).cast("long").alias("train_rows"),
                       F.count_if("is_test").cast("long").alias("test_rows"))
     scored = _scored_for_metrics(model, rows.filter("is_test")).persist()
@@ -258,11 +259,11 @@ def review_sentiment_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_model(spark: SparkSession, data_dir: str):
-    path = _model_path(spark, "review_sentiment", data_dir, "reviews")
-    model = mm.try_load(path)
+    home = _model_path(spark, "review_sentiment", data_dir, "reviews")
+    _, model = mm.latest_model(home)
     if model is None:
         review_sentiment_training(spark, data_dir)
-        model = mm.load_model(path)
+        _, model = mm.latest_model(home)
     return model
 
 

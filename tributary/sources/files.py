@@ -27,7 +27,7 @@ NULL_MARKER = "\u0000"
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header line."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -43,7 +43,7 @@ def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write ``df`` as JSON Lines (null fields are left out of each object)."""
-    df.write.mode("overwrite").json(path)
+    df.write.json(path)
 
 
 def scan_json(spark: SparkSession, path: str, schema) -> DataFrame:

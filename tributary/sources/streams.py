@@ -82,7 +82,7 @@ def replay_in_time_order(df: DataFrame, ts: str, folder: str, chunks: int = 4,
         in_range = (F.col(ts) >= F.timestamp_seconds(F.lit(start))) & (F.col(ts) < F.timestamp_seconds(F.lit(end)))
         part = df.filter(in_range).coalesce(1).sortWithinPartitions(ts)
         path = f"{folder}/chunk={i:05d}"
-        writer = part.write.mode("overwrite")
+        writer = part.write
         if fmt == "json":
             writer = writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
         writer.format(fmt).save(path)
@@ -100,8 +100,7 @@ def land_json_by_second(df: DataFrame, ts: str, folder: str) -> None:
     second = F.unix_seconds(epoch_bucket(ts, 1))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.withColumn("second", second).repartition(parts, "second")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+     .write.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
      .partitionBy("second").json(folder))
 
 
