@@ -143,12 +143,18 @@ def seller_daily_target_attainment(sales: DataFrame, sellers: DataFrame) -> Data
                     (F.col("pieces") >= F.col("daily_target")).alias("target_met")))
 
 
+# The report row in SQL. Sales are summed per product before meeting
+# products, so the join sees one row per product however skewed the sales.
 OVERVIEW_SQL = """
 SELECT (SELECT count(*) FROM {products}) AS products_rows,
        (SELECT count(*) FROM {sales}) AS sales_rows,
        (SELECT count(*) FROM {sellers}) AS sellers_rows,
-       (SELECT avg(CAST(p.price AS DOUBLE) * s.num_pieces_sold)
-          FROM {sales} s JOIN {products} p ON s.product_id = p.product_id) AS average_sales
+       (SELECT sum(CAST(p.price AS DOUBLE) * a.pieces) / sum(a.priced_rows)
+          FROM (SELECT product_id, sum(CAST(num_pieces_sold AS BIGINT)) AS pieces,
+                       count(num_pieces_sold) AS priced_rows
+                  FROM {sales} WHERE product_id IS NOT NULL GROUP BY product_id) a
+          JOIN {products} p ON a.product_id = p.product_id
+         WHERE p.price IS NOT NULL) AS average_sales
 """
 
 
