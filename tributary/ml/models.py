@@ -25,7 +25,7 @@ def boosted_trees_pipeline(features, label: str = "label", max_iter: int = 15, m
 
 
 def text_classifier_pipeline(label: str = "label", vocab: int = 1 << 18, reg: float = 0.02,
-                             max_iter: int = 100) -> Pipeline:
+                             max_iter: int = 40) -> Pipeline:
     """Counted n-grams (a ``grams`` column, see :func:`with_grams`), L2-normalised,
     then logistic regression.
 
