@@ -40,18 +40,22 @@ def _model_path(spark, job, data_dir, table):
     return f"{checkpoint_root(spark)}/models/{job}-{_input_key(spark, table_path(data_dir, table))}"
 
 
-def _metrics_row(scored: DataFrame) -> DataFrame:
-    """One row of hold-out metrics from (label, score, probability, prediction)."""
-    cls = m.classification_metrics(scored)
-    curve = m.curve_metrics(scored)
-    loss = m.log_loss_metrics(scored)
+def _metrics_row(scored: DataFrame, counts: DataFrame) -> DataFrame:
+    """One row: train/test counts and hold-out metrics of (label, score, probability, prediction).
+
+    Each metric family is one aggregate, fetched as one struct-valued scalar
+    subquery, so the row costs four small jobs.
+    """
     spark = scored.sparkSession
-    return spark.range(1).select(
-        curve.select("auc_roc").scalar().alias("auc_roc"),
-        cls.select("accuracy").scalar().alias("accuracy"),
-        cls.select("f1").scalar().alias("f1"),
-        loss.select("log_loss").scalar().alias("log_loss"),
-        loss.select("log_loss_reduction").scalar().alias("log_loss_reduction"))
+    parts = {
+        "counts": counts,
+        "cls": m.classification_metrics(scored),
+        "curve": m.curve_metrics(scored),
+        "loss": m.log_loss_metrics(scored),
+    }
+    row = spark.range(1).select(*[df.select(F.struct("*")).scalar().alias(k) for k, df in parts.items()])
+    return row.select("counts.train_rows", "counts.test_rows", "curve.auc_roc", "cls.accuracy", "cls.f1",
+                      "loss.log_loss", "loss.log_loss_reduction")
 
 
 def _scored_for_metrics(model, test: DataFrame) -> DataFrame:
@@ -109,11 +113,7 @@ def heart_gbt_training(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = rows.agg(F.count_if(~F.col("is_test")).cast("long").alias("train_rows"),
                       F.count_if("is_test").cast("long").alias("test_rows"))
     scored = _scored_for_metrics(model, test).persist()
-    metrics = _metrics_row(scored)
-    out = spark.range(1).select(counts.select("train_rows").scalar().alias("train_rows"),
-                                counts.select("test_rows").scalar().alias("test_rows"),
-                                *[metrics.select(c).scalar().alias(c) for c in metrics.columns])
-    out.write.parquet(f"{run}/metrics")
+    _metrics_row(scored, counts).write.parquet(f"{run}/metrics")
     result = spark.read.parquet(f"{run}/metrics")
     result.show(truncate=False)
     scored.unpersist()
@@ -246,11 +246,7 @@ def review_sentiment_training(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = rows.agg(F.count_if(~F.col("is_test")).cast("long").alias("train_rows"),
                       F.count_if("is_test").cast("long").alias("test_rows"))
     scored = _scored_for_metrics(model, rows.filter("is_test")).persist()
-    metrics = _metrics_row(scored)
-    out = spark.range(1).select(counts.select("train_rows").scalar().alias("train_rows"),
-                                counts.select("test_rows").scalar().alias("test_rows"),
-                                *[metrics.select(c).scalar().alias(c) for c in metrics.columns])
-    out.write.parquet(f"{run}/metrics")
+    _metrics_row(scored, counts).write.parquet(f"{run}/metrics")
     result = spark.read.parquet(f"{run}/metrics")
     result.show(truncate=False)
     scored.unpersist()
