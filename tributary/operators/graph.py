@@ -82,7 +82,7 @@ def with_default_title(vertex_ids: DataFrame, titles: DataFrame, default: str =
 
 def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
              tol: float = DEFAULT_TOL, reset: float = RESET_PROB, max_rounds: int = 10_000,
-             rounds_per_step: int = 1, salts: int = 16) -> DataFrame:
+             salts: int = 16) -> DataFrame:
     """PageRank run until no vertex changes by more than ``tol``.
 
     Every vertex starts with rank = delta = ``reset``. In each round every
@@ -97,10 +97,10 @@ def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
     all edges, so at most 4 x partitions of them) have their edges split over
     ``salts`` buckets by destination, and only their deltas are copied to
     every bucket: no task holds a hot source's whole edge list.
-    Each step (``rounds_per_step`` chained rounds) ends with a checkpoint of
-    its deltas to the shared checkpoint folder: the plan stays one step deep
-    however many rounds run, and a lost executor costs at most one step.
-    Ranks are the sum of all checkpointed deltas, taken once at the end.
+    Each round's deltas are checkpointed to the shared checkpoint folder: the
+    plan stays one round deep however many rounds run, and a lost executor
+    costs at most one round. Ranks are the sum of all checkpointed deltas,
+    taken once at the end.
     """
     checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -140,29 +140,11 @@ def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
     rounds = 0
     try:
         while True:
-            if rounds_per_step == 1:
-                frontier = one_round(frontier).checkpoint()
-                rounds += 1
-                if frontier.isEmpty():
-                    break
-                history.append(frontier)
-            else:
-                steps, d = [], frontier
-                for r in range(1, rounds_per_step + 1):
-                    d = one_round(d)
-                    steps.append(d.withColumn("round", F.lit(r)))
-                tagged = steps[0]
-                for t in steps[1:]:
-                    tagged = tagged.unionByName(t)
-                tagged = tagged.checkpoint()
-                last = tagged.agg(F.max("round")).first()[0]
-                if last is None:
-                    break
-                rounds += last
-                history.append(tagged.select("id", "delta"))
-                if last < rounds_per_step:
-                    break
-                frontier = tagged.filter(F.col("round") == rounds_per_step).select("id", "delta")
+            frontier = one_round(frontier).checkpoint()
+            rounds += 1
+            if frontier.isEmpty():
+                break
+            history.append(frontier)
             if rounds >= max_rounds:
                 raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
         log.info("PageRank converged after %d rounds", rounds)
