@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.operators import graph as g
-from tributary.plans import graphs, reference_sql
+from tributary.plans import graphs, sql_statement
 from tributary.sources.text_lines import parse_edge_lines, parse_title_lines
 from tests.compare import assert_same
 
@@ -24,14 +24,14 @@ GRAPH = {"parse_link_lines": graphs.parse_link_lines,
 @pytest.mark.parametrize("name", sorted(GRAPH))
 def test_graph_matches_sql(spark, small_dir, odd_dir, name):
     for d in (small_dir, odd_dir):
-        assert_same(GRAPH[name](spark, d), d, reference_sql(name))
+        assert_same(GRAPH[name](spark, d), d, sql_statement(name))
 
 
 @pytest.mark.parametrize("name,fn", [("page_rank_scores", graphs.page_rank_scores),
                                      ("people_page_rank", graphs.people_page_rank),
                                      ("page_rank_top_titles", graphs.page_rank_top_titles)])
 def test_page_rank_matches_recursive_sql(spark, small_dir, name, fn):
-    assert_same(fn(spark, small_dir), small_dir, reference_sql(name), rel=1e-9)
+    assert_same(fn(spark, small_dir), small_dir, sql_statement(name), rel=1e-9)
 
 
 def test_small_inline_graph(spark):

@@ -3,7 +3,7 @@
 import pytest
 
 from tributary.operators import metrics as m
-from tributary.plans import health, reference_sql
+from tributary.plans import health, sql_statement
 from tests.compare import assert_same
 
 HEALTH = ["heart_features", "heart_records_quarantine", "mean_cholesterol_by_age",
@@ -16,7 +16,7 @@ HEALTH = ["heart_features", "heart_records_quarantine", "mean_cholesterol_by_age
 @pytest.mark.parametrize("name", HEALTH)
 def test_health_matches_sql(spark, small_dir, odd_dir, name):
     for d in (small_dir, odd_dir):
-        assert_same(getattr(health, name)(spark, d), d, reference_sql(name))
+        assert_same(getattr(health, name)(spark, d), d, sql_statement(name))
 
 
 def test_curve_metrics_ties_and_single_class(spark):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.ml import features as mf
-from tributary.plans import models, reference_sql
+from tributary.plans import models, sql_statement
 from tributary.sources.tables import read_table
 from tests.compare import assert_same, rows_of_spark
 
@@ -47,7 +47,7 @@ def test_json_keys_are_case_sensitive(spark, tmp_path):
 @pytest.mark.parametrize("name", ["labeled_reviews", "conflicting_review_labels", "review_text_ngrams"])
 def test_review_queries_match_sql(spark, small_dir, odd_dir, name):
     for d in (small_dir, odd_dir):
-        assert_same(getattr(models, name)(spark, d), d, reference_sql(name))
+        assert_same(getattr(models, name)(spark, d), d, sql_statement(name))
 
 
 def test_python_grams_match_spark(spark, small_dir):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tributary.plans import posts, reference_sql
+from tributary.plans import posts, sql_statement
 from tributary.functions import posts as pf
 from tests.compare import assert_same
 
@@ -14,7 +14,7 @@ POSTS = ["flatten_posts", "post_hashtags", "tracked_posts", "hashtag_posts", "ur
 @pytest.mark.parametrize("name", POSTS)
 def test_posts_match_sql(spark, small_dir, odd_dir, name):
     for d in (small_dir, odd_dir):
-        assert_same(getattr(posts, name)(spark, d), d, reference_sql(name))
+        assert_same(getattr(posts, name)(spark, d), d, sql_statement(name))
 
 
 def test_term_rules(spark):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tributary.plans import reference_sql, shop
+from tributary.plans import sql_statement, shop
 from tests.compare import assert_same
 
 SHOP = ["table_row_counts", "distinct_products_per_day", "sales_per_day", "average_revenue",
@@ -13,7 +13,7 @@ SHOP = ["table_row_counts", "distinct_products_per_day", "sales_per_day", "avera
 @pytest.mark.parametrize("name", SHOP)
 def test_shop_matches_sql(spark, small_dir, odd_dir, name):
     for d in (small_dir, odd_dir):
-        assert_same(getattr(shop, name)(spark, d), d, reference_sql(name))
+        assert_same(getattr(shop, name)(spark, d), d, sql_statement(name))
 
 
 def test_average_revenue_small_value(spark, small_dir):

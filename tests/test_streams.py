@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.operators import words as w
-from tributary.plans import lines, reference_sql, streams
+from tributary.plans import lines, sql_statement, streams
 from tributary.sources.tables import read_table
 from tests.compare import assert_same, rows_of_spark
 from tests.test_lines import python_lines, trimmed
@@ -18,7 +18,7 @@ SQL_STREAMS = ["tracked_post_archive", "hashtag_running_word_count", "post_seque
 
 @pytest.mark.parametrize("name", SQL_STREAMS)
 def test_stream_matches_sql(spark, small_dir, name):
-    assert_same(getattr(streams, name)(spark, small_dir), small_dir, reference_sql(name))
+    assert_same(getattr(streams, name)(spark, small_dir), small_dir, sql_statement(name))
 
 
 def test_event_body_lines(spark, small_dir):
@@ -71,7 +71,7 @@ def test_sequence_log_survives_restart(spark, small_dir):
         posts = _two_part_replay(spark, small_dir, "posts", "received_at", run, part)
         jobs.run_to_end(jobs.post_sequence_log(posts, f"{run}/out", f"{run}/state", f"{run}/checkpoint"))
     got = spark.read.parquet(f"{run}/out").select("seq", "post_id", "received_at", "text", "domains")
-    assert_same(got, small_dir, reference_sql("post_sequence_log"))
+    assert_same(got, small_dir, sql_statement("post_sequence_log"))
 
 
 def test_running_count_restart_counts_once(spark, small_dir):
