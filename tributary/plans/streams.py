@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import words as w
 from ..schemas import POST_SCHEMA
-from ..session import fresh_dir
+from ..session import fresh_dir, listing_settings, scoped_conf
 from ..sources import streams as src
 from ..sources.tables import read_table
 from ..streaming import jobs, sinks
@@ -93,8 +93,11 @@ def tracked_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "tracked_post_archive")
     posts = _replay(spark, data_dir, "posts", "received_at", run)
     jobs.run_to_end(jobs.archive_posts(posts, f"{run}/archive", f"{run}/checkpoint"))
-    archived = (spark.read.schema(StructType(POST_SCHEMA.fields + [StructField("batch", LongType())]))
-                .option("timestampFormat", src.JSON_TIMESTAMP_FORMAT).json(f"{run}/archive"))
+    with scoped_conf(spark, listing_settings(spark)):
+        schema = StructType(POST_SCHEMA.fields + [StructField("batch_id", LongType()),
+                                                   StructField("batch", LongType())])
+        archived = (spark.read.schema(schema).option("timestampFormat", src.JSON_TIMESTAMP_FORMAT)
+                    .json(f"{run}/archive"))
     return archived.select(F.timestamp_seconds(F.col("batch") * 5).alias("batch_start"),
                            "post_id", "received_at")
 
@@ -166,6 +169,7 @@ def posts_json_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts landed as JSON Lines per arrival second, read back as a typed stream."""
     run = fresh_dir(spark, "posts_json_landing")
     src.land_json_by_second(read_table(spark, data_dir, "posts"), "received_at", f"{run}/landing")
-    stream = src.stream_files(spark, f"{run}/landing", POST_SCHEMA, "json", files_per_trigger=1000)
-    jobs.run_to_end(jobs.land_posts_stream(stream, f"{run}/table", f"{run}/checkpoint"))
+    with scoped_conf(spark, listing_settings(spark)):
+        stream = src.stream_posts(spark, f"{run}/landing", files_per_trigger=1000)
+        jobs.run_to_end(jobs.land_posts_stream(stream, f"{run}/table", f"{run}/checkpoint"))
     return spark.read.schema(POST_SCHEMA).parquet(f"{run}/table")

@@ -9,6 +9,7 @@ a private folder made for it.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
 
@@ -64,3 +65,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path (not yet created) under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def scoped_conf(spark: SparkSession, settings: dict):
+    """Apply runtime SQL settings for the duration of a block, then restore them."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, str(v))
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def listing_settings(spark: SparkSession) -> dict:
+    """Listing parallelism sized to the cluster rather than one task per folder.
+
+    Folders of per-second files hold thousands of small directories; Spark
+    lists them with a parallel job of up to 10,000 tasks by default, one per
+    directory here. Bounding it by the cluster's default parallelism lists
+    many directories per task.
+    """
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism":
+            max(1, spark.sparkContext.defaultParallelism)}

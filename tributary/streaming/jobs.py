@@ -140,14 +140,18 @@ def archive_posts(posts: DataFrame, out: str, checkpoint: str, terms=pf.TRACKED_
     """Save every tracked post as JSON Lines, one folder per arrival batch.
 
     Folders are ``batch=<n>`` with n the epoch second of the batch start
-    divided by ``seconds``; each line is a JSON object with all post fields.
+    divided by ``seconds``, inside the folder of the micro-batch that carried
+    them (``batch_id=<id>``); each line is a JSON object with all post fields.
+    A retried micro-batch overwrites exactly its own folder.
     """
     keyed = post_ops.tracked(posts, terms).withColumn(
         "batch", (F.unix_seconds(epoch_bucket("received_at", seconds)) / seconds).cast("long"))
 
     def sink(batch, batch_id):
-        sinks.overwrite_partitions(batch, out, ["batch"], "json",
-                                   {"timestampFormat": JSON_TIMESTAMP_FORMAT})
+        parts = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        (batch.repartition(parts, "batch").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+         .partitionBy("batch").json(f"{out}/batch_id={batch_id}"))
     return _start(keyed.writeStream.foreachBatch(_each_batch(sink)), checkpoint, trigger)
 
 
