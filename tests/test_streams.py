@@ -104,3 +104,26 @@ def test_windowed_counts_match_python(spark, small_dir):
         assert int(r.window_end.timestamp() * 1_000_000) - start == 10_000_000
         got[(start, r.word)] = r["count"]
     assert got == dict(want)
+
+
+def test_hashtag_running_count_restart_counts_once(spark, small_dir):
+    from tributary.session import fresh_dir
+    from tributary.streaming import jobs, sinks
+    run = fresh_dir(spark, "test_hashtag_restart")
+    for part in (0, 1):
+        posts = _two_part_replay(spark, small_dir, "posts", "received_at", run, part)
+        jobs.run_to_end(jobs.hashtag_running_word_count(posts, f"{run}/out", f"{run}/checkpoint"))
+    got = sinks.latest_published(spark, f"{run}/out").select("word", "count")
+    assert_same(got, small_dir, sql_statement("hashtag_running_word_count"))
+
+
+def test_watermarked_windows_restart_emit_once(spark, small_dir):
+    from tributary.session import fresh_dir
+    from tributary.streaming import jobs
+    run = fresh_dir(spark, "test_watermark_restart")
+    for part in (0, 1):
+        events = _two_part_replay(spark, small_dir, "line_events", "arrived_at", run, part)
+        jobs.run_to_end(jobs.windowed_word_count_watermarked(w.decode_lines(events), f"{run}/out",
+                                                             f"{run}/checkpoint", "arrived_at"))
+    got = spark.read.parquet(f"{run}/out").select("window_start", "window_end", "word", "count")
+    assert rows_of_spark(got) == rows_of_spark(streams.windowed_word_count_watermarked(spark, small_dir))
