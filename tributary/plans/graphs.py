@@ -37,9 +37,17 @@ def titled_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_rank_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank of every page of the link graph, to tolerance 0.0001."""
-    edges = _links(spark, data_dir).select("src", "dst")
-    return g.pagerank(spark, g.build_vertices(edges), edges)
+    """PageRank of every page of the link graph, to tolerance 0.0001.
+
+    The parsed edges are cached while the ranks are computed (they feed the
+    vertex set, the out-degrees and the weighted edges); the returned ranks
+    are checkpointed, so nothing depends on the cache afterwards.
+    """
+    edges = _links(spark, data_dir).select("src", "dst").persist()
+    try:
+        return g.pagerank(spark, g.build_vertices(edges), edges)
+    finally:
+        edges.unpersist()
 
 
 def page_rank_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,5 +150,9 @@ def people_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def people_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank over the people graph (isolated people included)."""
-    vertices, relations = _people_graph(spark, data_dir)
-    return g.pagerank(spark, vertices.select("id"), relations.select("src", "dst"))
+    relations = read_table(spark, data_dir, "relations").select("src", "dst").persist()
+    try:
+        vertices = g.build_vertices(relations, _people(spark, data_dir).select("id"))
+        return g.pagerank(spark, vertices, relations)
+    finally:
+        relations.unpersist()
