@@ -77,16 +77,22 @@ def sales_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop report: table sizes, per-day figures and mean revenue per sale.
 
     The per-day results are written as Parquet side outputs in a fresh run
-    folder; the returned row comes from SQL over named views.
+    folder; the returned row comes from SQL over views named for this run
+    (dropped afterwards, so a caller's own views are never replaced).
     """
     products, sales, sellers = (_products(spark, data_dir), _sales(spark, data_dir),
                                 read_table(spark, data_dir, "sellers"))
     out = fresh_dir(spark, "sales_overview_report")
     ops.distinct_products_per_day(sales).write.parquet(f"{out}/distinct_products_per_day")
     ops.sales_per_day(sales).write.parquet(f"{out}/sales_per_day")
-    products.createOrReplaceTempView("report_products")
-    sales.createOrReplaceTempView("report_sales")
-    sellers.createOrReplaceTempView("report_sellers")
-    row = ops.overview_sql(spark, "report_products", "report_sales", "report_sellers")
-    row.write.parquet(f"{out}/report")
+    tag = out.rsplit("-", 1)[-1]
+    views = {name: f"{name}_{tag}" for name in ("products", "product_sales", "sellers")}
+    for name, df in (("products", products), ("product_sales", sales), ("sellers", sellers)):
+        df.createOrReplaceTempView(views[name])
+    try:
+        row = ops.overview_sql(spark, views["products"], views["product_sales"], views["sellers"])
+        row.write.parquet(f"{out}/report")
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
     return spark.read.parquet(f"{out}/report")
