@@ -43,3 +43,14 @@ def test_sql_over_views_and_memory_sink(spark, tmp_path):
                     "complete", "memory", options={"queryName": "counts_by_v"})
     q.awaitTermination()
     assert sorted(tuple(r) for r in spark.table("counts_by_v").collect()) == [("x", 1), ("y", 1)]
+
+
+def test_stream_table_reads_one_stored_table(spark, small_dir, tmp_path):
+    import os
+    from tributary.sources.streams import stream_table
+    events = stream_table(spark, os.path.join(small_dir, "line_events.parquet"))
+    q = sink_stream(events.select("event_id"), str(tmp_path / "ck"), "append", "memory",
+                    options={"queryName": "streamed_events"})
+    q.awaitTermination()
+    want = spark.read.parquet(os.path.join(small_dir, "line_events.parquet")).count()
+    assert spark.table("streamed_events").count() == want

@@ -94,11 +94,3 @@ def load_model(path: str) -> PipelineModel:
 def load_input_schema(spark: SparkSession, path: str):
     from pyspark.sql.types import StructType
     return StructType.fromJson(json.loads(spark.read.text(f"{path}/input_schema").first()[0]))
-
-
-def try_load(path: str) -> PipelineModel | None:
-    """Load a saved pipeline, or None when nothing (complete) is stored there."""
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return None
