@@ -54,3 +54,13 @@ def test_stream_table_reads_one_stored_table(spark, small_dir, tmp_path):
     q.awaitTermination()
     want = spark.read.parquet(os.path.join(small_dir, "line_events.parquet")).count()
     assert spark.table("streamed_events").count() == want
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    import pytest
+    from tributary.__main__ import find_job
+    from tributary.plans import shop
+    assert find_job("revenue_per_day") is shop.revenue_per_day
+    for not_a_job in ("read_table", "heart_model", "_sales"):
+        with pytest.raises(SystemExit):
+            find_job(not_a_job)

@@ -9,7 +9,7 @@ from tributary.sources.text_lines import parse_edge_lines, parse_title_lines
 from tests.compare import assert_same
 
 GRAPH = {"parse_link_lines": graphs.parse_link_lines,
-         "parse_title_lines": graphs.parse_title_lines_job,
+         "parse_title_lines": graphs.parse_title_lines,
          "titled_vertices": graphs.titled_vertices,
          "link_in_degree_top": graphs.link_in_degree_top,
          "in_degrees": graphs.in_degrees,

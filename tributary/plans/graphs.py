@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import graph as g
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from ..sources.text_lines import parse_edge_lines, parse_title_lines
+from ..sources.text_lines import parse_edge_lines
+from ..sources.text_lines import parse_title_lines as parse_titles
 
 
 # ---- link graph: raw text lines ------------------------------------------------
@@ -18,7 +19,7 @@ def _links(spark, data_dir):
 
 
 def _titles(spark, data_dir):
-    return parse_title_lines(read_table(spark, data_dir, "title_lines"))
+    return parse_titles(read_table(spark, data_dir, "title_lines"))
 
 
 def parse_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def parse_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _links(spark, data_dir)
 
 
-def parse_title_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_title_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page id and title from the raw title lines."""
     return _titles(spark, data_dir)
 
