@@ -74,10 +74,14 @@ def describe_links(trip: DataFrame, name: str = "name") -> DataFrame:
                                 F.col(f"dst_{name}")).alias("sentence"))
 
 
-def with_default_title(vertex_ids: DataFrame, titles: DataFrame, default: str = "xxxx") -> DataFrame:
-    """Left join of titles onto vertices; a vertex without one gets ``default``."""
-    return (vertex_ids.join(titles, "id", "left")
-            .select("id", F.coalesce(F.col("title"), F.lit(default)).alias("title")))
+def with_default_title(vertices: DataFrame, titles: DataFrame, default: str = "xxxx",
+                       keep=()) -> DataFrame:
+    """Left join of titles onto vertices; a vertex without one gets ``default``.
+
+    ``keep`` names vertex columns carried through besides ``id``.
+    """
+    return (vertices.join(titles, "id", "left")
+            .select("id", *keep, F.coalesce(F.col("title"), F.lit(default)).alias("title")))
 
 
 def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,

@@ -72,9 +72,9 @@ def link_in_degree_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most linked-to pages with titles ('xxxx' if missing)."""
     deg = g.in_degrees(_links(spark, data_dir))
     best = g.top_k(deg, 10, F.desc("in_degree"), F.asc("id"))
-    titled = g.with_default_title(best.select("id", "position", "in_degree"), _titles(spark, data_dir))
-    return (best.join(titled.select("id", "title"), "id")
-            .select("position", "id", "title", "in_degree"))
+    titled = g.with_default_title(best.select("id", "position", "in_degree"), _titles(spark, data_dir),
+                                  keep=("position", "in_degree"))
+    return titled.select("position", "id", "title", "in_degree")
 
 
 # ---- people graph ---------------------------------------------------------------
