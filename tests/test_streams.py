@@ -17,8 +17,9 @@ SQL_STREAMS = ["tracked_post_archive", "hashtag_running_word_count", "post_seque
 
 
 @pytest.mark.parametrize("name", SQL_STREAMS)
-def test_stream_matches_sql(spark, small_dir, name):
-    assert_same(getattr(streams, name)(spark, small_dir), small_dir, sql_statement(name))
+def test_stream_matches_sql(spark, small_dir, odd_dir, name):
+    for d in (small_dir, odd_dir):
+        assert_same(getattr(streams, name)(spark, d), d, sql_statement(name))
 
 
 def test_event_body_lines(spark, small_dir):
