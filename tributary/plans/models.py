@@ -9,8 +9,6 @@ input, and run that training job first when there is none yet.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,21 +21,15 @@ from ..operators import metrics as m
 from ..schemas import HEART_SCHEMA, REVIEW_SCHEMA, SCORING_SCHEMA
 from ..session import checkpoint_root, fresh_dir
 from ..sources import files
-from ..sources.tables import read_table, table_path
+from ..sources.tables import read_table, table_key, table_path
 
 # Request columns bound, in order, to the tree model's feature columns.
 REQUEST_FEATURES = {"Age": "age", "Cholesterol": "cholesterol", "RestingBP": "restingBP",
                     "FastingBS": "fastingBS"}
 
 
-def _input_key(spark: SparkSession, path: str) -> str:
-    stat = (spark.read.format("binaryFile").load(path)
-            .agg(F.sum("length").alias("n"), F.max("modificationTime").alias("t")).first())
-    return hashlib.md5(f"{path}|{stat.n}|{stat.t}".encode()).hexdigest()[:16]
-
-
 def _model_path(spark, job, data_dir, table):
-    return f"{checkpoint_root(spark)}/models/{job}-{_input_key(spark, table_path(data_dir, table))}"
+    return f"{checkpoint_root(spark)}/models/{job}-{table_key(spark, table_path(data_dir, table))}"
 
 
 def _metrics_row(scored: DataFrame, counts: DataFrame) -> DataFrame:

@@ -8,15 +8,19 @@ DataFrame.
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators import words as w
 from ..schemas import POST_SCHEMA
-from ..session import fresh_dir, listing_settings, scoped_conf
+from ..session import checkpoint_root, fresh_dir, listing_settings, scoped_conf
 from ..sources import streams as src
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_key, table_path
 from ..streaming import jobs, sinks
 
 # Files the replayed table is cut into; each becomes one micro-batch.
@@ -24,9 +28,36 @@ REPLAY_CHUNKS = 4
 
 
 def _replay(spark, data_dir, table, ts, run, chunks=REPLAY_CHUNKS, only=None):
+    """A file stream replaying ``table`` in ``ts`` order, one chunk per micro-batch.
+
+    A full replay is shared by every job reading the same table contents: it
+    is written once under ``<checkpoint root>/replays`` and recorded in an
+    index, and later jobs only read it. A partial replay (``only``) is the
+    job's own, written into its run folder.
+    """
     df = read_table(spark, data_dir, table)
-    src.replay_in_time_order(df, ts, f"{run}/source", chunks=chunks, only=only)
-    return src.stream_files(spark, f"{run}/source", df.schema, "parquet", files_per_trigger=1)
+    if only is not None:
+        src.replay_in_time_order(df, ts, f"{run}/source", chunks=chunks, only=only)
+        folder = f"{run}/source"
+    else:
+        folder = _shared_replay(spark, df, table_path(data_dir, table), table, ts, chunks)
+    return src.stream_files(spark, folder, df.schema, "parquet", files_per_trigger=1)
+
+
+def _shared_replay(spark, df, path, table, ts, chunks):
+    home = f"{checkpoint_root(spark)}/replays/{table}-{table_key(spark, path)}-{chunks}"
+    try:
+        row = spark.read.parquet(f"{home}/_index").orderBy(F.desc("saved_ns")).first()
+    except AnalysisException:
+        row = None
+    if row is not None:
+        return row.path
+    stamp = time.time_ns()
+    folder = f"{home}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+    src.replay_in_time_order(df, ts, folder, chunks=chunks)
+    spark.createDataFrame([(stamp, folder)], "saved_ns long, path string").coalesce(1).write.mode(
+        "append").parquet(f"{home}/_index")
+    return folder
 
 
 def event_body_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,3 +22,12 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Load table ``name`` from ``data_dir``."""
     return scan_parquet(spark, table_path(data_dir, name))
+
+
+def table_key(spark: SparkSession, path: str) -> str:
+    """A short key naming a table's current contents: its path, total size and newest change."""
+    import hashlib
+    from pyspark.sql import functions as F
+    stat = (spark.read.format("binaryFile").load(path)
+            .agg(F.sum("length").alias("n"), F.max("modificationTime").alias("t")).first())
+    return hashlib.md5(f"{path}|{stat.n}|{stat.t}".encode()).hexdigest()[:16]
