@@ -9,7 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import exact_dedup, perspectives, quality, token_counts
+from tributary.llm import (exact_dedup, jaccard_join, licences, line_windows, mixing, passages, perspectives, quality,
+                             segmentation, token_counts)
 from tributary.llm.shared import table
 
 
@@ -36,3 +37,33 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation rendered once per participant, with loss masks."""
     return perspectives.perspective_views(table(spark, data_dir, "conversations"))
+
+
+def sampled_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as sampled SentencePiece ids, with a check that they decode to its text."""
+    return segmentation.sampled_pieces(table(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's mixing cell, raked weight and sampling decision."""
+    return mixing.mixture(table(spark, data_dir, "documents")).drop("mark")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of lines that an earlier place already has."""
+    return line_windows.without_repeated_lines(table(spark, data_dir, "documents"))
+
+
+def licence_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares."""
+    return licences.licence_scan(table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of near-duplicates by five-word shingles."""
+    return jaccard_join.similar_groups(table(spark, data_dir, "documents")).drop("mark", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document already has."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))
