@@ -15,12 +15,13 @@ connected component. The join is exact and depends on the size of the sets:
 Enumerating subsets costs more the larger a set is; ``boundary`` is the size up
 to which it costs less than scanning lists.
 
-Lists are worked in two steps. First every set is compared with the one set
-that leads most of its lists, which joins families of near copies, however
-large. Then only pairs of different components are left. Short lists give their
-pairs; a list of over LONG sets gives none, and only sets that share as many
-long lists as a link needs are compared through those. All candidates are
-checked on whole sets.
+First every set is compared with the one set that leads most of its lists, which
+joins most near copies. Only pairs of different components are left, and only
+sets that share enough lists. Their lists are drawn up anew by how rare each
+shingle is, and long ones are worked off by drawing a few partners for each set
+turn by turn, so a large family of near copies falls together without its pairs.
+What is left is compared in full, but of sets that differ only in shingles of
+their own, the smallest stands for all. All links are checked on whole sets.
 
 Equal sets are one node throughout, so exact copies cost nothing. Null and
 empty texts have no shingles and link with nothing; a text of fewer than five
@@ -40,7 +41,8 @@ from tributary.llm.components import connected_components
 from tributary.llm.shared import rows_of, stored, text_mark
 
 N = 5
-LONG = 32
+FEW = 8                  # mean number of hubs in a list up to which all are compared
+DRAWN = 4
 SCAN = 4                 # cost of one list entry, in subset signatures
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -195,23 +197,84 @@ def _family_pairs(lists: DataFrame) -> DataFrame:
         F.col("node").alias("a"), F.col("best.b").alias("b"))
 
 
-def _other_pairs(lists: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs of different components that share enough lists to be linked."""
+def _rarest_lists(lists: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """(h, node, n, hub) of the rarest shingles of sets that may have links beyond their component.
+
+    Counted over the whole sets of these candidates, the rarest quarter of a
+    set and one more hold a shingle of every set linked to it. Text that many
+    documents share is common, so it brings few of them together here.
+
+    Candidates whose shared shingles are the same have equal overlaps with any
+    other set. The smallest of them is their hub: what links to one of them
+    links to the hub, and hubs of linked sets are linked.
+    """
+    rows = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rows.groupBy("h").agg(F.min("root").alias("low"), F.max("root").alias("top")).where("low != top")
+    able = rows.join(mixed.select("h"), "h", "left_semi").groupBy("node", "n").count().where(
+        F.col("count") >= _needed(F.ceil(0.75 * F.col("n"))))
+    full = stored(sets.join(able.select("node", "n"), "node").select("node", "n", F.explode("shingles").alias("h")),
+                  "candidate-shingles")
+    shared = full.groupBy("h").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    known = full.join(shared, "h").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("k", "h"))).alias("shared"))
+    kernels = known.select("node", "n", F.xxhash64(F.array_sort("shared.h")).alias("kernel"))
+    hubs = kernels.groupBy("kernel").agg(F.min(F.struct("n", "node")).alias("hub")).select(
+        F.col("hub.node").alias("node"), F.lit(True).alias("hub"))
+    known = known.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", F.lit(False)))
+    # Shingles of one set alone are the rarest and come first, without a list.
+    room = (F.col("n") - F.ceil(0.75 * F.col("n")) + 1 - (F.col("n") - F.size("shared"))).cast("int")
+    return stored(known.withColumn("room", room).where("room > 0").select(
+        "node", "n", "hub", F.explode(F.slice("shared", F.lit(1), F.col("room"))["h"]).alias("h")), "rarest-lists")
+
+
+def _mixed(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lists that still hold several components, with their number of hubs."""
     rows = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    per_list = rows.groupBy("h").agg(F.count(F.lit(1)).alias("k"), F.min("root").alias("low"), F.max("root").alias("top"))
-    rows = stored(rows.join(per_list.where("low != top").select("h", "k"), "h"), "mixed-lists")
-    in_long = rows.where(F.col("k") > LONG).groupBy("node").agg(F.count(F.lit(1)).alias("long"))
-    rows = rows.join(in_long, "node", "left").withColumn("long", F.coalesce("long", F.lit(0)))
-    # A pair that shares no short list shares only long ones, and then enough of them.
-    deep = F.col("long") >= _needed(F.ceil(0.75 * F.col("n")))
-    rows = stored(rows.where((F.col("k") <= LONG) | deep), "pair-lists")
-    side = lambda x: rows.select("h", "k", F.col("node").alias(x), F.col("n").alias(f"n_{x}"),
-                                 F.col("root").alias(f"root_{x}"), F.col("long").alias(f"long_{x}"))
-    pairs = side("a").join(side("b").drop("k"), "h").where(
-        (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b")) & _sizes_fit("n_a", "n_b"))
-    pairs = pairs.groupBy("a", "b", F.least("n_a", "n_b").alias("n"), F.least("long_a", "long_b").alias("long")).agg(
-        F.sum((F.col("k") <= LONG).cast("int")).alias("short"))
-    return pairs.where(F.col("short") + F.col("long") >= _needed(F.col("n"))).select("a", "b")
+    per_list = rows.groupBy("h").agg(F.count_if("hub").alias("hubs"), F.min("root").alias("low"), F.max("root").alias("top"))
+    return stored(rows.join(per_list.where("low != top").select("h", "hubs"), "h"), "mixed-lists")
+
+
+def _drawn_pairs(rows: DataFrame, turn: int) -> DataFrame:
+    """Each set with up to DRAWN sets that its lists draw as leaders this turn."""
+    lead = rows.groupBy("h").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "h", "node"), "node", "n", "root")).alias("lead"))
+    led = rows.join(lead, "h").where((F.col("root") != F.col("lead.root")) & _sizes_fit("n", "lead.n"))
+    led = led.groupBy("node", F.col("lead.node").alias("b")).agg(F.count(F.lit(1)).alias("count"))
+    best = led.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), False), 1, DRAWN).alias("best"))
+    return best.select(F.col("node").alias("a"), F.explode("best.b").alias("b"))
+
+
+def _all_pairs(rows: DataFrame) -> DataFrame:
+    """Every set with every hub of another component that shares a list with it."""
+    side = lambda x, rows: rows.select("h", F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("root").alias(f"root_{x}"))
+    return side("a", rows).join(side("b", rows.where("hub")), "h").where(
+        (F.col("root_a") != F.col("root_b")) & _sizes_fit("n_a", "n_b")).select("a", "b").distinct()
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+
+
+def _components(lists: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Components of all links, from the links found so far.
+
+    While lists hold many hubs, each turn compares every set with a few others drawn from
+    its lists; what links falls together and leaves the lists. Once few are left, or
+    turns gain little, every set is compared with all hubs of its lists.
+    """
+    roots = connected_components(links)
+    lists = _rarest_lists(lists, roots, sets)
+    before, turn = float("inf"), 0
+    while True:
+        rows = _mixed(lists, roots)
+        entries, pairs = rows.agg(F.count(F.lit(1)), F.sum("hubs")).first()
+        if not entries:
+            return roots
+        last = pairs <= FEW * entries or pairs > 0.8 * before
+        found = stored(_linked(_all_pairs(rows) if last else _drawn_pairs(rows, turn), sets), f"found-links-{turn}")
+        before, turn = pairs, turn + 1
+        if not found.isEmpty():
+            roots = _joined(roots, found)
+        if last:
+            return roots
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -227,10 +290,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.id) & (rows.mark == wanted.row_mark)).select("node", "text")
     sets = stored(texts.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
     links = stored(_small_links(profiles).union(_linked(_family_pairs(lists), sets)), "family-links")
-    roots = connected_components(links)
-    more = stored(_linked(_other_pairs(lists, roots), sets), "other-links")
-    if not more.isEmpty():
-        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    roots = _components(lists, sets, links)
     placed = profiles.select("doc_id", "mark", "node", "n").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     first = placed.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "mark")).alias("first"))
