@@ -34,19 +34,16 @@ def test_page_rank_matches_recursive_sql(spark, small_dir, name, fn):
     assert_same(fn(spark, small_dir), small_dir, sql_statement(name), rel=1e-9)
 
 
-def test_small_inline_graph(spark):
-    edges = spark.createDataFrame([(2, 1, 7), (4, 1, 1), (2, 4, 2), (3, 2, 4), (5, 2, 2),
-                                   (5, 3, 8), (5, 6, 3), (3, 6, 3)], "src long, dst long, attr int")
-    people = spark.createDataFrame([(1, "Alice", 28), (2, "Bob", 27), (3, "Charlie", 65),
-                                    (4, "David", 42), (5, "Ed", 55), (6, "Fran", 50)],
+def test_small_graph_degrees_counts_and_sentences(spark):
+    edges = spark.createDataFrame([(10, 11, 1), (12, 11, 5), (11, 10, 2), (12, 13, 3), (13, 11, 9)],
+                                  "src long, dst long, attr int")
+    people = spark.createDataFrame([(10, "Noor", 31), (11, "Ivo", 28), (12, "Tess", 28), (13, "Mika", 60)],
                                    "id long, name string, age int")
-    deg = {r.id: r.in_degree for r in g.in_degrees(edges).collect()}
-    assert deg == {1: 2, 2: 2, 3: 1, 4: 1, 6: 2}
-    assert g.count_vertices(people, F.col("age") == 28).first().n == 1
-    assert g.count_edges(edges, F.col("src") > F.col("dst")).first().n == 5
-    sentences = g.describe_links(g.triplets(edges, people, attrs=("name",)))
-    assert sentences.count() == 8
-    assert "Bob is linked to Alice" in {r.sentence for r in sentences.collect()}
+    assert {r.id: r.in_degree for r in g.in_degrees(edges).collect()} == {10: 1, 11: 3, 13: 1}
+    assert g.count_vertices(people, F.col("age") == 28).first().n == 2
+    assert g.count_edges(edges, F.col("src") > F.col("dst")).first().n == 3
+    sentences = {r.sentence for r in g.describe_links(g.triplets(edges, people, attrs=("name",))).collect()}
+    assert len(sentences) == 5 and "Tess is linked to Mika" in sentences
 
 
 def test_edge_lines_skip_comments_and_keep_loops(spark):

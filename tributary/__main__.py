@@ -40,7 +40,7 @@ def main(argv=None) -> int:
     args = parser.parse_args(argv)
     job = find_job(args.job)
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
-    spark = build_session(args.master or "local[*]", f"tributary-{args.job}", extra=extra)
+    spark = build_session(args.master, f"tributary-{args.job}", extra=extra)
     result = job(spark, args.data_dir)
     if args.out:
         result.write.parquet(args.out)

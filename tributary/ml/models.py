@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -25,7 +26,7 @@ def boosted_trees_pipeline(features, label: str = "label", max_iter: int = 15, m
 
 
 def text_classifier_pipeline(label: str = "label", vocab: int = 1 << 18, reg: float = 0.02,
-                             max_iter: int = 40) -> Pipeline:
+                             max_iter: int = 500) -> Pipeline:
     """Counted n-grams (a ``grams`` column, see :func:`with_grams`), L2-normalised,
     then logistic regression.
 
@@ -80,7 +81,9 @@ def latest_model(home: str):
     spark = SparkSession.getActiveSession()
     try:
         row = spark.read.parquet(f"{home}/_index").orderBy(F.desc("saved_ns")).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, None
     if row is None:
         return None, None

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .ordering import in_ranges
+
 
 def _ratio(num, den):
     return F.when(den > 0, num / den)
@@ -38,8 +40,7 @@ def cumulative_by_descending(df: DataFrame, order: str, sums: list[str], parts:
     values); each partition's totals (one row per partition) give the offset
     added to the running sums inside the partition.
     """
-    ranged = (df.repartitionByRange(parts, F.desc(order))
-              .withColumn("_part", F.spark_partition_id()))
+    ranged = in_ranges(df, parts, F.desc(order))
     totals = ranged.groupBy("_part").agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_o_{s}")

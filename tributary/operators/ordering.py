@@ -6,6 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import fresh_dir
+
+
+def in_ranges(df: DataFrame, parts: int, *order: Column) -> DataFrame:
+    """``df`` range-partitioned on ``order``, with the range number ``_part``.
+
+    Spark picks range borders by sampling, so partitioning twice can give
+    different ranges. The rows are written once, and every later pass reads the
+    same range numbers.
+    """
+    path = fresh_dir(df.sparkSession, "ranges")
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
+
 
 def number_rows(df: DataFrame, order: list[Column], parts: int, start=0, name: str = "seq") -> DataFrame:
     """Number rows 1, 2, 3, ... (plus ``start``) in ``order`` across the whole frame.
@@ -15,7 +30,7 @@ def number_rows(df: DataFrame, order: list[Column], parts: int, start=0, name: s
     per partition), so no task ever holds more than its own range. ``start``
     may be an int or a Column (a scalar subquery, say).
     """
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = in_ranges(df, parts, *order)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
                .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o")))

@@ -31,14 +31,15 @@ def distinct_products_per_day(sales: DataFrame) -> DataFrame:
             .agg(F.countDistinct("product_id").alias("distinct_products_sold")))
 
 
-def approx_distinct_products_per_day(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of different products per date.
+def approx_distinct_products_per_day(sales: DataFrame, log_size: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of different products per date.
 
-    Memory per group is fixed by ``rsd`` rather than by the number of
+    Memory per group is fixed by ``log_size`` rather than by the number of
     products, so it suits sale tables far larger than the exact count does.
+    Small groups are counted almost exactly.
     """
     return (sales.groupBy("date")
-            .agg(F.approx_count_distinct("product_id", rsd).alias("approx_distinct_products")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("product_id", log_size)).alias("approx_distinct_products")))
 
 
 def sales_per_day(sales: DataFrame) -> DataFrame:

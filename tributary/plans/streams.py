@@ -8,10 +8,13 @@ DataFrame.
 
 from __future__ import annotations
 
+import sys
+
 import time
 import uuid
 
 from pyspark.errors import AnalysisException
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -178,10 +181,11 @@ def urgent_requests_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     query = jobs.urgent_blood_requests(posts, f"{run}/out", f"{run}/checkpoint", fail_in_batch=fail_at)
     try:
         jobs.run_to_end(query)
-    except Exception:
-        pass
+    except StreamingQueryException as stop:
+        if "stopped inside batch" not in str(stop):
+            raise
     posts = _replay(spark, data_dir, "posts", "received_at", run,
-                    only=range(REPLAY_CHUNKS // 2, REPLAY_CHUNKS))
+                    only=range(REPLAY_CHUNKS // 2, sys.maxsize))
     jobs.run_to_end(jobs.urgent_blood_requests(posts, f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out").select(*_URGENT_OUT)
 

@@ -151,7 +151,7 @@ def archive_posts(posts: DataFrame, out: str, checkpoint: str, terms=pf.TRACKED_
         parts = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         (batch.repartition(parts, "batch").write.mode("overwrite")
          .option("partitionOverwriteMode", "static").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-         .partitionBy("batch").json(f"{out}/batch_id={batch_id}"))
+         .option("ignoreNullFields", "false").partitionBy("batch").json(f"{out}/batch_id={batch_id}"))
     return _start(keyed.writeStream.foreachBatch(_each_batch(sink)), checkpoint, trigger)
 
 
