@@ -21,7 +21,10 @@ sets that share enough lists. Their lists are drawn up anew by how rare each
 shingle is, and long ones are worked off by drawing a few partners for each set
 turn by turn, so a large family of near copies falls together without its pairs.
 What is left is compared in full, but of sets that differ only in shingles of
-their own, the smallest stands for all. All links are checked on whole sets.
+their own, the smallest stands for all. A list entry also knows how much of its set
+is still to come after it: two sets that first meet too late to reach the overlap
+a link needs are no pair, which keeps apart texts around one common passage.
+All links are checked on whole sets.
 
 Equal sets are one node throughout, so exact copies cost nothing. Null and
 empty texts have no shingles and link with nothing; a text of fewer than five
@@ -157,6 +160,11 @@ def _sizes_fit(n: str, m: str) -> Column:
     return 4 * F.least(n, m) >= 3 * F.greatest(n, m)
 
 
+def _within_reach(n: str, m: str, rest: Column) -> Column:
+    """Whether sets of n and m can still reach the overlap of a link with ``rest`` shingles to come."""
+    return 3 * (F.col(n) + F.col(m)) <= 7 * rest
+
+
 def _small_links(profiles: DataFrame) -> DataFrame:
     """Links between small sets: each subset's smallest set with the others."""
     rows = profiles.select("node", "n", F.explode("subsets").alias("key"))
@@ -198,7 +206,9 @@ def _family_pairs(lists: DataFrame) -> DataFrame:
 
 
 def _rarest_lists(lists: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
-    """(h, node, n, hub) of the rarest shingles of sets that may have links beyond their component.
+    """(h, node, n, rest, hub) of the rarest shingles of sets that may have links beyond their component.
+
+    ``rest`` counts the set's shingles from this one on, in order of rarity.
 
     Counted over the whole sets of these candidates, the rarest quarter of a
     set and one more hold a shingle of every set linked to it. Text that many
@@ -222,31 +232,47 @@ def _rarest_lists(lists: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFr
     known = known.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", F.lit(False)))
     # Shingles of one set alone are the rarest and come first, without a list.
     room = (F.col("n") - F.ceil(0.75 * F.col("n")) + 1 - (F.col("n") - F.size("shared"))).cast("int")
-    return stored(known.withColumn("room", room).where("room > 0").select(
-        "node", "n", "hub", F.explode(F.slice("shared", F.lit(1), F.col("room"))["h"]).alias("h")), "rarest-lists")
+    rarest = known.withColumn("room", room).where("room > 0").select(
+        "node", "n", "hub", F.size("shared").alias("known"),
+        F.posexplode(F.slice("shared", F.lit(1), F.col("room"))["h"]).alias("place", "h"))
+    return stored(rarest.select("h", "node", "n", "hub", (F.col("known") - F.col("place")).alias("rest")), "rarest-lists")
 
 
 def _mixed(lists: DataFrame, roots: DataFrame) -> DataFrame:
-    """The lists that still hold several components, with their number of hubs."""
+    """The lists that still hold several components, with their number of hubs.
+
+    An entry that cannot reach a link even with its list's smallest set is left out.
+    """
     rows = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    per_list = rows.groupBy("h").agg(F.count_if("hub").alias("hubs"), F.min("root").alias("low"), F.max("root").alias("top"))
-    return stored(rows.join(per_list.where("low != top").select("h", "hubs"), "h"), "mixed-lists")
+    per_list = rows.groupBy("h").agg(F.count_if("hub").alias("hubs"), F.min("n").alias("least"),
+                                     F.min("root").alias("low"), F.max("root").alias("top"))
+    rows = rows.join(per_list.where("low != top").select("h", "hubs", "least"), "h")
+    return stored(rows.where(_within_reach("n", "least", F.col("rest"))).drop("least"), "mixed-lists")
 
 
 def _drawn_pairs(rows: DataFrame, turn: int) -> DataFrame:
     """Each set with up to DRAWN sets that its lists draw as leaders this turn."""
-    lead = rows.groupBy("h").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "h", "node"), "node", "n", "root")).alias("lead"))
-    led = rows.join(lead, "h").where((F.col("root") != F.col("lead.root")) & _sizes_fit("n", "lead.n"))
+    lead = rows.groupBy("h").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "h", "node"), "node", "n", "rest", "root")).alias("lead"))
+    led = rows.join(lead, "h").where((F.col("root") != F.col("lead.root")) & _sizes_fit("n", "lead.n")
+                                     & _within_reach("n", "lead.n", F.least("rest", "lead.rest")))
     led = led.groupBy("node", F.col("lead.node").alias("b")).agg(F.count(F.lit(1)).alias("count"))
     best = led.groupBy("node").agg(F.slice(F.sort_array(F.collect_list(F.struct("count", "b")), False), 1, DRAWN).alias("best"))
     return best.select(F.col("node").alias("a"), F.explode("best.b").alias("b"))
 
 
 def _all_pairs(rows: DataFrame) -> DataFrame:
-    """Every set with every hub of another component that shares a list with it."""
-    side = lambda x, rows: rows.select("h", F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("root").alias(f"root_{x}"))
-    return side("a", rows).join(side("b", rows.where("hub")), "h").where(
-        (F.col("root_a") != F.col("root_b")) & _sizes_fit("n_a", "n_b")).select("a", "b").distinct()
+    """Every two sets of different components, one of them a hub, that may be linked by what their lists tell.
+
+    The smaller set of a link holds a shared shingle among its rarest seventh,
+    so only those entries look for partners of at least their size.
+    """
+    side = lambda x, rows: rows.select("h", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "rest", "root", "hub")])
+    smaller, larger = side("a", rows.where(_within_reach("n", "n", F.col("rest")))), side("b", rows)
+    return smaller.join(larger, "h").where(
+        (F.col("root_a") != F.col("root_b")) & (F.col("hub_a") | F.col("hub_b"))
+        & F.expr("n_a < n_b OR n_a = n_b AND node_a < node_b") & _sizes_fit("n_a", "n_b")
+        & _within_reach("n_a", "n_b", F.least("rest_a", "rest_b"))).select(
+            F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
 def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
