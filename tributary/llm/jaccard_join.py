@@ -45,7 +45,7 @@ from tributary.llm.shared import rows_of, stored, text_mark
 
 N = 5
 FEW = 8                  # mean number of hubs in a list up to which all are compared
-DRAWN = 4
+DRAWN = 8
 SCAN = 4                 # cost of one list entry, in subset signatures
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -283,20 +283,20 @@ def _components(lists: DataFrame, sets: DataFrame, links: DataFrame) -> DataFram
     """Components of all links, from the links found so far.
 
     While lists hold many hubs, each turn compares every set with a few others drawn from
-    its lists; what links falls together and leaves the lists. Once few are left, or
-    turns gain little, every set is compared with all hubs of its lists.
+    its lists; what links falls together and leaves the lists. Once few are left, or a
+    turn joins few of the components, every set is compared with all hubs of its lists.
     """
     roots = connected_components(links)
     lists = _rarest_lists(lists, roots, sets)
     before, turn = float("inf"), 0
     while True:
         rows = _mixed(lists, roots)
-        entries, pairs = rows.agg(F.count(F.lit(1)), F.sum("hubs")).first()
+        entries, pairs, apart = rows.agg(F.count(F.lit(1)), F.sum("hubs"), F.count_distinct("root")).first()
         if not entries:
             return roots
-        last = pairs <= FEW * entries or pairs > 0.8 * before
+        last = pairs <= FEW * entries or apart > 0.8 * before
         found = stored(_linked(_all_pairs(rows) if last else _drawn_pairs(rows, turn), sets), f"found-links-{turn}")
-        before, turn = pairs, turn + 1
+        before, turn = apart, turn + 1
         if not found.isEmpty():
             roots = _joined(roots, found)
         if last:
