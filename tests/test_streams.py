@@ -57,19 +57,19 @@ def test_batch_word_count_files(spark, small_dir):
     assert got == dict(want)
 
 
-def _two_part_replay(spark, data_dir, table, ts, run, part):
+def _two_part_replay(spark, data_dir, table, ts, run):
+    """The stream after the first half of the table has arrived, then after the rest has."""
     from tributary.sources import streams as src
     df = read_table(spark, data_dir, table)
-    src.replay_in_time_order(df, ts, f"{run}/source", chunks=4, only=range(0, 2) if part == 0 else range(2, 4))
-    return src.stream_files(spark, f"{run}/source", df.schema, "parquet", files_per_trigger=1)
+    for _ in src.land_in_time_order(df, ts, f"{run}/source", slices=2):
+        yield src.stream_files(spark, f"{run}/source", df.schema, files_per_trigger=None)
 
 
 def test_sequence_log_survives_restart(spark, small_dir):
     from tributary.session import fresh_dir
     from tributary.streaming import jobs
     run = fresh_dir(spark, "test_sequence_restart")
-    for part in (0, 1):
-        posts = _two_part_replay(spark, small_dir, "posts", "received_at", run, part)
+    for posts in _two_part_replay(spark, small_dir, "posts", "received_at", run):
         jobs.run_to_end(jobs.post_sequence_log(posts, f"{run}/out", f"{run}/state", f"{run}/checkpoint"))
     got = spark.read.parquet(f"{run}/out").select("seq", "post_id", "received_at", "text", "domains")
     assert_same(got, small_dir, sql_statement("post_sequence_log"))
@@ -79,8 +79,7 @@ def test_running_count_restart_counts_once(spark, small_dir):
     from tributary.session import fresh_dir
     from tributary.streaming import jobs, sinks
     run = fresh_dir(spark, "test_running_restart")
-    for part in (0, 1):
-        events = _two_part_replay(spark, small_dir, "line_events", "arrived_at", run, part)
+    for events in _two_part_replay(spark, small_dir, "line_events", "arrived_at", run):
         jobs.run_to_end(jobs.running_word_count(w.decode_lines(events), f"{run}/out", f"{run}/checkpoint"))
     got = sinks.latest_published(spark, f"{run}/out").select("word", "count")
     assert rows_of_spark(got) == rows_of_spark(lines.token_frequencies(spark, small_dir))
@@ -111,8 +110,7 @@ def test_hashtag_running_count_restart_counts_once(spark, small_dir):
     from tributary.session import fresh_dir
     from tributary.streaming import jobs, sinks
     run = fresh_dir(spark, "test_hashtag_restart")
-    for part in (0, 1):
-        posts = _two_part_replay(spark, small_dir, "posts", "received_at", run, part)
+    for posts in _two_part_replay(spark, small_dir, "posts", "received_at", run):
         jobs.run_to_end(jobs.hashtag_running_word_count(posts, f"{run}/out", f"{run}/checkpoint"))
     got = sinks.latest_published(spark, f"{run}/out").select("word", "count")
     assert_same(got, small_dir, sql_statement("hashtag_running_word_count"))
@@ -122,9 +120,32 @@ def test_watermarked_windows_restart_emit_once(spark, small_dir):
     from tributary.session import fresh_dir
     from tributary.streaming import jobs
     run = fresh_dir(spark, "test_watermark_restart")
-    for part in (0, 1):
-        events = _two_part_replay(spark, small_dir, "line_events", "arrived_at", run, part)
+    for events in _two_part_replay(spark, small_dir, "line_events", "arrived_at", run):
         jobs.run_to_end(jobs.windowed_word_count_watermarked(w.decode_lines(events), f"{run}/out",
                                                              f"{run}/checkpoint", "arrived_at"))
     got = spark.read.parquet(f"{run}/out").select("window_start", "window_end", "word", "count")
     assert rows_of_spark(got) == rows_of_spark(streams.windowed_word_count_watermarked(spark, small_dir))
+
+
+def test_tables_stored_as_folders_stream_whole(spark, small_dir):
+    """A folder of seven files, and posts of which none is urgent."""
+    from tributary.session import fresh_dir
+    folder = fresh_dir(spark, "tables")
+    events, posts = (read_table(spark, small_dir, t) for t in ("line_events", "posts"))
+    events.repartition(7).write.parquet(f"{folder}/line_events.parquet")
+    posts.withColumn("text", F.lit("calm")).repartition(3).write.parquet(f"{folder}/posts.parquet")
+    assert streams.event_body_lines(spark, folder).count() == events.count()
+    assert streams.urgent_blood_requests(spark, folder).count() == 0
+    assert streams.urgent_requests_restart(spark, folder).count() == 0
+
+
+def test_slices_land_in_order_of_whole_minutes(spark, small_dir):
+    from tributary.session import fresh_dir
+    from tributary.sources import streams as src
+    posts, folder = read_table(spark, small_dir, "posts"), fresh_dir(spark, "slices")
+    minute = F.date_trunc("minute", "received_at")
+    landed = 0
+    for n, _ in enumerate(src.land_in_time_order(posts, "received_at", folder, rows_per_slice=30), 1):
+        latest, landed = spark.read.parquet(folder).agg(F.max(minute), F.count(F.lit(1))).first()
+        assert landed == posts.where(minute <= F.lit(latest)).count()
+    assert n > 4 and landed == posts.where("received_at is not null").count()

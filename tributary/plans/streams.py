@@ -1,72 +1,53 @@
 """Streaming jobs run end to end over stored tables.
 
-Each plan replays its input table as a time-ordered file stream in a fresh
-run folder under the checkpoint root, drains it through the streaming job
-(``availableNow``), and returns the job's stored output read back as a
-DataFrame.
+Each plan streams its input table through the streaming job, in arrival order
+where the result depends on it, and returns the job's stored output read back
+as a DataFrame. Slices, state and output lie in a fresh run folder under the
+checkpoint root.
 """
 
 from __future__ import annotations
 
-import sys
-
-import time
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..operators import posts as post_ops
 from ..operators import words as w
 from ..schemas import POST_SCHEMA
-from ..session import checkpoint_root, fresh_dir, listing_settings, scoped_conf
+from ..session import fresh_dir, listing_settings, scoped_conf
 from ..sources import streams as src
-from ..sources.tables import read_table, table_key, table_path
+from ..sources.tables import read_table, table_path
 from ..streaming import jobs, sinks
 
-# Files the replayed table is cut into; each becomes one micro-batch.
-REPLAY_CHUNKS = 4
-
+def _replay(spark, data_dir, table, ts, run, job):
+    """Run ``job`` (a stream in, its started query out) over ``table`` in ``ts`` order.
 
-def _replay(spark, data_dir, table, ts, run, chunks=REPLAY_CHUNKS, only=None):
-    """A file stream replaying ``table`` in ``ts`` order, one chunk per micro-batch.
-
-    A full replay is shared by every job reading the same table contents: it
-    is written once under ``<checkpoint root>/replays`` and recorded in an
-    index, and later jobs only read it. A partial replay (``only``) is the
-    job's own, written into its run folder.
+    The table arrives slice by slice; each is drained as one micro-batch before
+    the next, and the job goes on from its own checkpoint.
     """
     df = read_table(spark, data_dir, table)
-    if only is not None:
-        src.replay_in_time_order(df, ts, f"{run}/source", chunks=chunks, only=only)
-        folder = f"{run}/source"
-    else:
-        folder = _shared_replay(spark, df, table_path(data_dir, table), table, ts, chunks)
-    return src.stream_files(spark, folder, df.schema, "parquet", files_per_trigger=1)
+    for _ in src.land_in_time_order(df, ts, f"{run}/source"):
+        jobs.run_to_end(job(src.stream_files(spark, f"{run}/source", df.schema, files_per_trigger=None)))
 
 
-def _shared_replay(spark, df, path, table, ts, chunks):
-    home = f"{checkpoint_root(spark)}/replays/{table}-{table_key(spark, path)}-{chunks}"
+def _urgent_rows(spark, data_dir, folder):
+    """The urgent requests stored under ``folder``; none where no batch had any."""
+    schema = post_ops.urgent_requests(read_table(spark, data_dir, "posts")).select(*post_ops.URGENT_COLUMNS).schema
     try:
-        row = spark.read.parquet(f"{home}/_index").orderBy(F.desc("saved_ns")).first()
-    except AnalysisException:
-        row = None
-    if row is not None:
-        return row.path
-    stamp = time.time_ns()
-    folder = f"{home}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-    src.replay_in_time_order(df, ts, folder, chunks=chunks)
-    spark.createDataFrame([(stamp, folder)], "saved_ns long, path string").coalesce(1).write.mode(
-        "append").parquet(f"{home}/_index")
-    return folder
+        return spark.read.schema(schema).parquet(folder).select(*post_ops.URGENT_COLUMNS)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def event_body_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line events decoded to text lines as they stream in."""
     run = fresh_dir(spark, "event_body_lines")
-    events = _replay(spark, data_dir, "line_events", "arrived_at", run)
+    events = src.stream_table(spark, table_path(data_dir, "line_events"))
     jobs.run_to_end(jobs.event_body_lines(events, f"{run}/out", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/out").select("event_id", "arrived_at", "value")
 
@@ -74,7 +55,7 @@ def event_body_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running token totals over the line-event stream."""
     run = fresh_dir(spark, "running_word_count")
-    lines = w.decode_lines(_replay(spark, data_dir, "line_events", "arrived_at", run))
+    lines = w.decode_lines(src.stream_table(spark, table_path(data_dir, "line_events")))
     jobs.run_to_end(jobs.running_word_count(lines, f"{run}/out", f"{run}/checkpoint"))
     return sinks.latest_published(spark, f"{run}/out").select("word", "count")
 
@@ -82,7 +63,7 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts in 10-second windows sliding every 5 seconds on arrival time."""
     run = fresh_dir(spark, "windowed_word_count")
-    lines = w.decode_lines(_replay(spark, data_dir, "line_events", "arrived_at", run))
+    lines = w.decode_lines(src.stream_table(spark, table_path(data_dir, "line_events")))
     jobs.run_to_end(jobs.windowed_word_count(lines, f"{run}/out", f"{run}/checkpoint", "arrived_at"))
     return (sinks.latest_published(spark, f"{run}/out")
             .select("window_start", "window_end", "word", "count")
@@ -92,9 +73,8 @@ def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_word_count_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed 10-second windows of token counts, each emitted once."""
     run = fresh_dir(spark, "windowed_word_count_watermarked")
-    lines = w.decode_lines(_replay(spark, data_dir, "line_events", "arrived_at", run))
-    jobs.run_to_end(jobs.windowed_word_count_watermarked(lines, f"{run}/out", f"{run}/checkpoint",
-                                                         "arrived_at"))
+    _replay(spark, data_dir, "line_events", "arrived_at", run, lambda events: jobs.windowed_word_count_watermarked(
+        w.decode_lines(events), f"{run}/out", f"{run}/checkpoint", "arrived_at"))
     return spark.read.parquet(f"{run}/out").select("window_start", "window_end", "word", "count")
 
 
@@ -108,7 +88,7 @@ def socket_windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = fresh_dir(spark, "socket_windowed_word_count")
     stamped = src.stamped_lines(
-        w.decode_lines(_replay(spark, data_dir, "line_events", "arrived_at", run)), "value", "arrived_at")
+        w.decode_lines(src.stream_table(spark, table_path(data_dir, "line_events"))), "value", "arrived_at")
     jobs.run_to_end(jobs.windowed_word_count(stamped, f"{run}/out", f"{run}/checkpoint", "timestamp"))
     return sinks.latest_published(spark, f"{run}/out").select("window_start", "window_end", "word", "count")
 
@@ -116,8 +96,8 @@ def socket_windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_word_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts per one-second arrival batch, written as text folders."""
     run = fresh_dir(spark, "batch_word_count_files")
-    lines = w.decode_lines(_replay(spark, data_dir, "line_events", "arrived_at", run))
-    jobs.run_to_end(jobs.batch_word_count_files(lines, f"{run}/text", f"{run}/table", f"{run}/checkpoint"))
+    _replay(spark, data_dir, "line_events", "arrived_at", run, lambda events: jobs.batch_word_count_files(
+        w.decode_lines(events), f"{run}/text", f"{run}/table", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/table").select(
         F.timestamp_seconds("batch").alias("batch_start"), "word", "count")
 
@@ -125,8 +105,8 @@ def batch_word_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracked_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked posts archived as JSON Lines in five-second batches."""
     run = fresh_dir(spark, "tracked_post_archive")
-    posts = _replay(spark, data_dir, "posts", "received_at", run)
-    jobs.run_to_end(jobs.archive_posts(posts, f"{run}/archive", f"{run}/checkpoint"))
+    _replay(spark, data_dir, "posts", "received_at", run, lambda posts: jobs.archive_posts(
+        posts, f"{run}/archive", f"{run}/checkpoint"))
     with scoped_conf(spark, listing_settings(spark)):
         schema = StructType(POST_SCHEMA.fields + [StructField("batch_id", LongType()),
                                                    StructField("batch", LongType())])
@@ -139,7 +119,7 @@ def tracked_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running token totals over #france posts."""
     run = fresh_dir(spark, "hashtag_running_word_count")
-    posts = _replay(spark, data_dir, "posts", "received_at", run)
+    posts = src.stream_table(spark, table_path(data_dir, "posts"))
     jobs.run_to_end(jobs.hashtag_running_word_count(posts, f"{run}/out", f"{run}/checkpoint"))
     return sinks.latest_published(spark, f"{run}/out").select("word", "count")
 
@@ -147,55 +127,50 @@ def hashtag_running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_sequence_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """#france posts numbered from 1 in arrival order, with annotation domains."""
     run = fresh_dir(spark, "post_sequence_log")
-    posts = _replay(spark, data_dir, "posts", "received_at", run)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    jobs.run_to_end(jobs.post_sequence_log(posts, f"{run}/out", f"{run}/state", f"{run}/checkpoint",
-                                           parts=parts))
+    _replay(spark, data_dir, "posts", "received_at", run, lambda posts: jobs.post_sequence_log(
+        posts, f"{run}/out", f"{run}/state", f"{run}/checkpoint", parts=parts))
     return spark.read.parquet(f"{run}/out").select("seq", "post_id", "received_at", "text", "domains")
 
 
-_URGENT_OUT = ["batch_start", "post_id", "id", "date", "user", "text", "location", "retweet", "hashtags"]
-
-
 def urgent_blood_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Urgent blood requests, deduplicated per second, appended batch by batch."""
     run = fresh_dir(spark, "urgent_blood_requests")
-    posts = _replay(spark, data_dir, "posts", "received_at", run)
-    jobs.run_to_end(jobs.urgent_blood_requests(posts, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select(*_URGENT_OUT)
+    _replay(spark, data_dir, "posts", "received_at", run, lambda posts: jobs.urgent_blood_requests(
+        posts, f"{run}/out", f"{run}/checkpoint"))
+    return _urgent_rows(spark, data_dir, f"{run}/out")
 
 
 def urgent_requests_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The urgent-request job, interrupted inside a batch and restarted.
+    """The urgent-request job, interrupted inside its second batch and restarted.
 
-    The first run sees only the first half of the replayed stream and is made
-    to stop after writing half of one micro-batch's rows. The second run
-    restarts on the same checkpoint and output table after the rest of the
-    stream has arrived; the interrupted batch is re-run and overwrites its
-    partial folder, so the final table equals an uninterrupted run.
+    The job is made to stop after writing half of that micro-batch's rows, then
+    started anew on the same checkpoint and output table. The interrupted
+    batch is re-run and overwrites its partial folder, so the final table
+    equals an uninterrupted run.
     """
     run = fresh_dir(spark, "urgent_requests_restart")
-    first = range(0, REPLAY_CHUNKS // 2)
-    posts = _replay(spark, data_dir, "posts", "received_at", run, only=first)
-    fail_at = max(0, len(first) - 1)
-    query = jobs.urgent_blood_requests(posts, f"{run}/out", f"{run}/checkpoint", fail_in_batch=fail_at)
-    try:
-        jobs.run_to_end(query)
-    except StreamingQueryException as stop:
-        if "stopped inside batch" not in str(stop):
-            raise
-    posts = _replay(spark, data_dir, "posts", "received_at", run,
-                    only=range(REPLAY_CHUNKS // 2, sys.maxsize))
-    jobs.run_to_end(jobs.urgent_blood_requests(posts, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out").select(*_URGENT_OUT)
+    arrived = []
+
+    def job(posts):
+        arrived.append(posts)
+        if len(arrived) == 2:
+            try:
+                jobs.run_to_end(jobs.urgent_blood_requests(posts, f"{run}/out", f"{run}/checkpoint", fail_in_batch=1))
+            except StreamingQueryException as stop:
+                if "stopped inside batch" not in str(stop):
+                    raise
+        return jobs.urgent_blood_requests(posts, f"{run}/out", f"{run}/checkpoint")
+
+    _replay(spark, data_dir, "posts", "received_at", run, job)
+    return _urgent_rows(spark, data_dir, f"{run}/out")
 
 
 def tracked_posts_per_minute_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracked posts per minute of creation, dropping rows over 10 minutes late."""
     run = fresh_dir(spark, "tracked_posts_per_minute_watermarked")
-    posts = _replay(spark, data_dir, "posts", "received_at", run)
-    jobs.run_to_end(jobs.tracked_posts_per_minute_watermarked(posts, f"{run}/out", f"{run}/state",
-                                                              f"{run}/checkpoint"))
+    _replay(spark, data_dir, "posts", "received_at", run, lambda posts: jobs.tracked_posts_per_minute_watermarked(
+        posts, f"{run}/out", f"{run}/state", f"{run}/checkpoint"))
     return (spark.read.parquet(f"{run}/out").groupBy("window_start", "window_end")
             .agg(F.sum("posts").alias("posts")))
 

@@ -1,14 +1,16 @@
 """Streaming sources: file streams, replayed tables, socket lines, landed JSON.
 
 Jobs take a streaming DataFrame and never care where it came from. For a
-stored table, :func:`replay_in_time_order` lays the rows out as files in
-arrival order, each file holding whole spans of ``align_seconds``, and
-:func:`stream_files` reads them one file per trigger, so a micro-batch never
-splits a one-second (or five-second) arrival batch.
+stored table, :func:`stream_table` reads the rows in any order, and
+:func:`land_in_time_order` lands them slice by slice in arrival order, each
+slice holding whole spans of ``align_seconds``. A job that drains each slice
+before the next lands never splits a one-second (or five-second) arrival batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,50 +46,38 @@ def stream_posts(spark: SparkSession, folder: str, files_per_trigger: int | None
 
 
 def stream_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read one stored Parquet table file as a stream (one micro-batch per file)."""
-    folder, name = table_path.rstrip("/").rsplit("/", 1)
+    """Read a stored Parquet table, one file or a folder of files, as a stream.
+
+    A drained job gets the whole table as one micro-batch.
+    """
     schema = spark.read.parquet(table_path).schema
-    return stream_files(spark, folder, schema, "parquet", 1, glob=name)
+    path = table_path.rstrip("/")
+    # A pattern that matches only the table itself: a plain path would have to be a folder.
+    return stream_files(spark, f"{path[:-1]}[{path[-1]}]", schema, "parquet", None)
 
 
-def replay_in_time_order(df: DataFrame, ts: str, folder: str, chunks: int = 4,
-                         align_seconds: int = 60, fmt: str = "parquet", only=None,
-                         rows_per_chunk: int = 5_000_000) -> list[str]:
-    """Write ``df`` as ``chunks`` files in ``ts`` order, cut at aligned spans.
+def land_in_time_order(df: DataFrame, ts: str, folder: str, slices: int = 4,
+                       align_seconds: int = 60, rows_per_slice: int = 50_000_000) -> Iterator[int]:
+    """Add ``df`` to ``folder`` in at least ``slices`` slices in ``ts`` order, cut at aligned spans.
 
-    Each file covers a contiguous time range whose edges are multiples of
+    Each slice covers a contiguous time range whose edges are multiples of
     ``align_seconds`` since the epoch, so every arrival batch of that length
-    or shorter lies in one file. Files are written one after another, giving
-    increasing modification times, which is the order a file stream reads
-    them in. Each file is written by one task, so the chunk count grows with
-    the table (at least one chunk per ``rows_per_chunk`` rows); files can
-    still be read by many tasks, one per row group. ``only`` limits the write
-    to those chunk numbers, so a replay
-    can deliver the first part of a stream now and the rest later. Returns
-    the chunk folders written, in order.
+    or shorter lies in one of them. All tasks that read a range also write it,
+    and the number of slices grows with the table. Rows without a time are
+    left out: they never arrive. Yields each slice's number once it has landed,
+    and lands the next when asked to go on.
     """
-    span = df.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    span = df.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.count(ts).alias("n")).first()
     if span.lo is None:
-        return []
-    chunks = max(chunks, -(-span.n // rows_per_chunk))
+        return
+    slices = max(slices, -(-span.n // rows_per_slice))
     lo = int(span.lo.timestamp()) // align_seconds * align_seconds
     hi = (int(span.hi.timestamp()) // align_seconds + 1) * align_seconds
-    units = (hi - lo) // align_seconds
-    step = max(1, -(-units // chunks))
-    paths = []
-    for i, start in enumerate(range(lo, hi, step * align_seconds)):
-        if only is not None and i not in only:
-            continue
-        end = start + step * align_seconds
-        in_range = (F.col(ts) >= F.timestamp_seconds(F.lit(start))) & (F.col(ts) < F.timestamp_seconds(F.lit(end)))
-        part = df.filter(in_range).coalesce(1).sortWithinPartitions(ts)
-        path = f"{folder}/chunk={i:05d}"
-        writer = part.write
-        if fmt == "json":
-            writer = writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-        writer.format(fmt).save(path)
-        paths.append(path)
-    return paths
+    step = max(1, -(-((hi - lo) // align_seconds) // slices)) * align_seconds
+    for i, start in enumerate(range(lo, hi, step)):
+        in_range = (F.col(ts) >= F.timestamp_seconds(F.lit(start))) & (F.col(ts) < F.timestamp_seconds(F.lit(start + step)))
+        df.filter(in_range).write.mode("append").parquet(folder)
+        yield i
 
 
 def land_json_by_second(df: DataFrame, ts: str, folder: str) -> None:

@@ -8,7 +8,7 @@ passes e.g. ``{"processingTime": "1 second"}``.
 Arrival batches (one second of ``received_at`` or ``arrived_at``, or five
 seconds for the archive) are keys computed from the data, not the engine's
 trigger boundaries. A micro-batch may carry many arrival batches, provided a
-source never splits one (see :func:`tributary.sources.streams.replay_in_time_order`),
+source never splits one (see :func:`tributary.sources.streams.land_in_time_order`),
 and the results are the same as with one micro-batch per second, at a small
 fraction of the per-trigger overhead. What must carry across micro-batches
 (sequence offsets, the watermark) is read back from the stored output of
