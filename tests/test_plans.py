@@ -19,7 +19,8 @@ BATCH = {
     **{n: getattr(shop, n) for n in ["table_row_counts", "distinct_products_per_day", "sales_per_day",
                                       "average_revenue", "all_pairs_revenue", "sales_with_products",
                                       "revenue_per_day", "sales_without_product", "sales_per_seller",
-                                      "approx_distinct_products_per_day", "seller_daily_target_attainment"]},
+                                      "approx_distinct_products_per_day", "seller_daily_target_attainment",
+                                      "late_sales_report"]},
     **{n: getattr(graphs, n) for n in ["parse_link_lines", "titled_vertices", "link_in_degree_top",
                                         "in_degrees", "vertices_aged_28", "descending_edges",
                                         "relation_triplets", "link_sentences", "relation_out_degrees"]},

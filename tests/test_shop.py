@@ -7,7 +7,8 @@ from tests.compare import assert_same
 
 SHOP = ["table_row_counts", "distinct_products_per_day", "sales_per_day", "average_revenue",
         "all_pairs_revenue", "sales_with_products", "revenue_per_day", "sales_without_product",
-        "sales_per_seller", "sales_overview_report", "seller_daily_target_attainment"]
+        "sales_per_seller", "sales_overview_report", "seller_daily_target_attainment",
+        "late_sales_report"]
 
 
 @pytest.mark.parametrize("name", SHOP)

@@ -144,6 +144,14 @@ def seller_daily_target_attainment(sales: DataFrame, sellers: DataFrame) -> Data
                     (F.col("pieces") >= F.col("daily_target")).alias("target_met")))
 
 
+def late_sales(sales: DataFrame, year_start: str) -> DataFrame:
+    """Sale rows and pieces dated before ``year_start``, per seller and month of their date."""
+    return (sales.filter(F.col("date") < F.to_date(F.lit(year_start)))
+            .groupBy("seller_id", F.trunc("date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("sales_count"),
+                 F.coalesce(F.sum(F.col("num_pieces_sold").cast("long")), F.lit(0)).alias("pieces")))
+
+
 # The report row in SQL. Sales are summed per product before meeting
 # products, so the join sees one row per product however skewed the sales.
 OVERVIEW_SQL = """

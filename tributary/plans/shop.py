@@ -73,6 +73,11 @@ def seller_daily_target_attainment(spark: SparkSession, data_dir: str) -> DataFr
     return ops.seller_daily_target_attainment(_sales(spark, data_dir), read_table(spark, data_dir, "sellers"))
 
 
+def late_sales_report(spark: SparkSession, data_dir: str, year_start: str = "2024-01-01") -> DataFrame:
+    """Sales that arrived after their year had closed, per seller and month."""
+    return ops.late_sales(_sales(spark, data_dir), year_start)
+
+
 def sales_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop report: table sizes, per-day figures and mean revenue per sale.
 
