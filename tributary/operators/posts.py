@@ -107,10 +107,13 @@ def dedup_post_text(posts: DataFrame) -> DataFrame:
     return dedup_by_text(posts, order, ["post_id", "created_at"])
 
 
-def approx_distinct_users_per_window(posts: DataFrame, size: str = "1 minute", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per tumbling window of created_at."""
+def approx_distinct_users_per_window(posts: DataFrame, size: str = "1 minute", log_size: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct authors per tumbling window of created_at.
+
+    The sketch has 2 to the power ``log_size`` registers; small groups are counted almost exactly.
+    """
     return (posts.groupBy(F.window("created_at", size))
-            .agg(F.approx_count_distinct("user.id", rsd).alias("approx_users"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user.id", log_size)).alias("approx_users"))
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"), "approx_users"))
 
