@@ -5,6 +5,9 @@ and looked up among the sentences that licences are made of. The identifiers
 found, in order, are matched against licence rules; a rule that matches uses up
 its sentences, so longer rules stand before the shorter ones they contain.
 
+"All rights reserved" also stands above many licences, so it counts only where
+no licence is found.
+
 Texts are read twice: with line breaks as blanks, since licence texts are
 wrapped, and line by line, since notices often stand on a line of their own.
 All of it is one pass of column functions without a shuffle. Null and empty
@@ -41,8 +44,36 @@ SENTENCES = {
     "this work is licensed under a creative commons attribution sharealike 4.0 international license": "cc-by-sa-notice",
     "licensed under cc by nc 4.0": "cc-by-nc-notice",
     "this work is licensed under a creative commons attribution noncommercial 4.0 international license": "cc-by-nc-notice",
+    "licensed under cc by nd 4.0": "cc-by-nd-notice",
+    "this work is licensed under a creative commons attribution noderivatives 4.0 international license": "cc-by-nd-notice",
+    "licensed under cc by nc sa 4.0": "cc-by-nc-sa-notice",
+    "this work is licensed under a creative commons attribution noncommercial sharealike 4.0 international license": "cc-by-nc-sa-notice",
+    "licensed under cc by nc nd 4.0": "cc-by-nc-nd-notice",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives 4.0 international license": "cc-by-nc-nd-notice",
+    "licensed under cc0 1.0": "cc0-notice",
+    "this work is licensed under cc0 1.0": "cc0-notice",
+    "this work is marked with cc0 1.0 universal": "cc0-notice",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-published",
+    "either version 3 of the license or at your option any later version": "version-3-or-later",
+    "either version 2 of the license or at your option any later version": "version-2-or-later",
+    "this library is free software": "lgpl-free",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl-published",
+    "either version 2.1 of the license or at your option any later version": "version-2.1-or-later",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version": "agpl3-terms",
+    "this work is licensed under the gnu general public license version 2": "gpl2-notice",
+    "licensed under the gnu general public license version 2": "gpl2-notice",
+    "this source code form is subject to the terms of the mozilla public license v 2.0": "mpl-notice",
+    "licensed under the mozilla public license version 2.0": "mpl-notice",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "licensed under the isc license": "isc-notice",
+    "licensed under the bsd 2 clause license": "bsd-2-notice",
+    "licensed under the bsd 3 clause license": "bsd-3-notice",
+    "this is free and unencumbered software released into the public domain": "unlicense-notice",
+    "all rights reserved": "reserved",
 }
 
+RESERVED = "All-Rights-Reserved"
+
 # Licence and the sentences that, one after another, declare it.
 RULES = [
     ("MIT", ["mit-grant", "mit-keep-notice"]),
@@ -57,12 +88,33 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
+    ("CC-BY-ND-4.0", ["cc-by-nd-notice"]),
+    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-notice"]),
+    ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-notice"]),
+    ("CC0-1.0", ["cc0-notice"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl-published", "version-3-or-later"]),
+    ("GPL-2.0-or-later", ["gpl-free", "gpl-published", "version-2-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-free", "lgpl-published", "version-3-or-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-free", "lgpl-published", "version-2.1-or-later"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl3-terms"]),
+    ("GPL-2.0", ["gpl2-notice"]),
+    ("MPL-2.0", ["mpl-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-notice"]),
+    ("BSD-2-Clause", ["bsd-2-notice"]),
+    ("BSD-3-Clause", ["bsd-3-notice"]),
+    ("Unlicense", ["unlicense-notice"]),
+    (RESERVED, ["reserved"]),
 ]
 
-# Every rule holds a sentence with one of these, so other texts need no look-up.
-CUES = r"(?i)licensed under|copyright notice|copy of this software|general public license|the mit license|the license"
+# Every known sentence holds one of these, so other texts need no look-up. Their
+# words may stand apart by whatever a sentence may have between words.
+CUES = "(?i)" + "|".join(cue.replace(" ", r"[^\p{L}\p{N}]+") for cue in (
+    "licensed under", "the license", "public license", "mit license", "copyright notice", "copyright holder",
+    "this software", "free software", "source and binary", "marked with cc0", "public domain", "rights reserved"))
 
-SENTENCE_END = r"[.!?;:]+(?=\s|$)"
+# The reservation often ends a copyright line without a full stop before it.
+SENTENCE_END = r"[.!?;:]+(?=\s|$)|(?=\ball\s+rights\s+reserved\b)"
 
 
 def _sentence_ids(text: Column, ends: str) -> Column:
@@ -96,6 +148,8 @@ def licence_scan(docs: DataFrame) -> DataFrame:
     read = docs.select(
         "doc_id", F.when(cued, _sentence_ids(text, SENTENCE_END + r"|\n\s*\n")).otherwise(none).alias("flowing"),
         F.when(cued, _sentence_ids(text, SENTENCE_END + r"|\n")).otherwise(none).alias("by_line"))
-    return read.select("doc_id", F.array_union(_licences(F.col("flowing")), _licences(F.col("by_line"))).alias("licences"),
+    found = F.array_union(_licences(F.col("flowing")), _licences(F.col("by_line")))
+    granted = F.filter(found, lambda name: name != RESERVED)
+    return read.select("doc_id", F.when(F.size(granted) > 0, granted).otherwise(found).alias("licences"),
                        F.when(F.size("flowing") >= F.size("by_line"), F.col("flowing"))
                        .otherwise(F.col("by_line")).alias("sentences"))
