@@ -5,11 +5,11 @@ speaker's turns become the assistant's and carry the loss, the others become
 named users. System turns keep their role and are never trained on; a turn
 whose speaker is null belongs to a user named "unknown", who gets no view.
 
-Long conversations are cut into parts of ``TURNS`` consecutive turn numbers,
+Conversations of more than ``TURNS`` turns are cut into parts of so many turns,
 each rendered as a sample of its own, so no row or group grows with the length
-of a conversation. Turns that repeat exactly count once; different turns with
-one number are ordered by speaker and text; turns without a number come first,
-in parts by hash. A null text is an empty turn. Conversations without a named
+of a conversation or with the number of rows under one id. Turns that repeat
+exactly count once; different turns with one number are ordered by speaker and
+text; turns without a number come first. A null text is an empty turn. Conversations without a named
 speaker give no row, as does an empty table; extra columns are ignored.
 """
 
@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tributary.llm.shared import stored
+from tributary.operators.ordering import number_rows
+
 TURNS = 64
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
@@ -31,6 +34,25 @@ def unescaped(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("<\\\\"), F.lit("<\\"))
 
 
+def in_parts(rows: DataFrame) -> DataFrame:
+    """The distinct turns with ``part``, which holds TURNS of a conversation's turns at most.
+
+    Only conversations that need a cut are sorted, all of them together.
+    """
+    sizes = rows.groupBy("conv_id").count().where(F.col("count") > TURNS)
+    long = stored(sizes.select(F.col("conv_id").alias("long_id")), "long-conversations")
+    if long.isEmpty():
+        return rows.withColumn("part", F.lit(0).cast("long"))
+    is_long = rows.conv_id.eqNullSafe(long.long_id)
+    order = [F.col(c) for c in ("conv_id", "turn", "speaker", "body")]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = number_rows(rows.join(long, is_long, "left_semi"), order, tasks)
+    first = placed.groupBy(F.col("conv_id").alias("long_id")).agg(F.min("seq").alias("first"))
+    cut = placed.join(first, placed.conv_id.eqNullSafe(first.long_id)).select(
+        *rows.columns, F.floor((F.col("seq") - F.col("first")) / TURNS).alias("part"))
+    return rows.join(long, is_long, "left_anti").withColumn("part", F.lit(0).cast("long")).unionByName(cut)
+
+
 def perspective_views(turns: DataFrame) -> DataFrame:
     """conv_id, part, perspective, text, segments, n_turns and n_trained.
 
@@ -41,9 +63,7 @@ def perspective_views(turns: DataFrame) -> DataFrame:
     rows = turns.select(
         "conv_id", F.col("turn").cast("long").alias("turn"), F.col("role").alias("speaker"),
         escaped(F.coalesce("text", F.lit(""))).alias("body")).distinct()
-    part = F.when(F.col("turn").isNull(), -1 - F.pmod(F.xxhash64("speaker", "body"), F.lit(1024))) \
-        .otherwise(F.floor(F.col("turn") / TURNS))
-    samples = rows.groupBy("conv_id", part.alias("part")).agg(
+    samples = in_parts(rows).groupBy("conv_id", "part").agg(
         F.array_sort(F.collect_list(F.struct("turn", "speaker", "body"))).alias("dialogue"))
     people = rows.where("speaker is not null and speaker != 'system'").select(
         F.col("conv_id").alias("conv"), F.col("speaker").alias("perspective")).distinct()
