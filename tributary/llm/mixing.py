@@ -9,8 +9,7 @@ Without given targets, shares are tempered: small sources, languages and topics
 are raised and large ones lowered, by the marginals of the counts to the power
 ``TEMPER``. Such targets always agree with each other.
 
-Topics are clusters of hashed word counts; the cluster centres are fitted on a
-bounded sample of documents and every document is assigned.
+Topics are clusters of hashed word counts, fitted on all documents.
 
 Null sources and languages are levels of their own. A document without words
 belongs to a cell like any other and has weight but no tokens. Rows that repeat an id share its
@@ -28,7 +27,6 @@ MARGINS = ("source", "lang", "topic")
 TEMPER = 0.7
 TOPICS = 8
 TOPIC_FEATURES = 256
-TOPIC_SAMPLE = 20_000    # documents on which the topic centres are fitted, about
 SHARE = 0.5              # share of all tokens that the sample holds
 SWEEPS = 60
 TOLERANCE = 1e-2         # largest relative change of a cell in the last sweep
@@ -44,14 +42,13 @@ def with_topics(docs: DataFrame) -> DataFrame:
                        words_of(F.lower("text")).alias("words"))
     counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=TOPIC_FEATURES)
     scale = Normalizer(inputCol="counts", outputCol="features")
-    featured = lambda df: scale.transform(counts.transform(df))
-    every = max(1, docs.count() // TOPIC_SAMPLE)
-    sample = featured(rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)).select("features")
-    if sample.isEmpty():
-        return rows.select("doc_id", "mark", F.size("words").alias("n_tokens"), "source", "lang", F.lit("0").alias("topic"))
-    model = KMeans(k=TOPICS, seed=7, maxIter=10, featuresCol="features", predictionCol="cluster").fit(sample)
-    return model.transform(featured(rows)).select(
-        "doc_id", "mark", F.size("words").alias("n_tokens"), "source", "lang", F.col("cluster").cast("string").alias("topic"))
+    featured = stored(scale.transform(counts.transform(rows)).select(
+        "doc_id", "mark", F.size("words").alias("n_tokens"), "source", "lang", "features"), "topic-features")
+    named = ["doc_id", "mark", "n_tokens", "source", "lang"]
+    if featured.isEmpty():
+        return featured.select(*named, F.lit("0").alias("topic"))
+    model = KMeans(k=TOPICS, seed=7, maxIter=10, featuresCol="features", predictionCol="cluster").fit(featured.select("features"))
+    return model.transform(featured).select(*named, F.col("cluster").cast("string").alias("topic"))
 
 
 def tempered_targets(cells: DataFrame, power: float = TEMPER) -> dict[str, DataFrame]:
