@@ -9,8 +9,9 @@ rejected when its squared Mahalanobis distance from them is beyond
 
 All of it is built-in column functions and aggregates. Groups are only ever
 aggregated, never gathered, so a source with a third of all rows is no
-special case. Language-source groups of under ``MIN_ROWS`` texts share one
-estimate.
+special case. A language-source group of under ``MIN_ROWS`` texts is judged by the
+estimate of its language over all sources. Where the language has too few texts as
+well, distance rejects nothing.
 
 A null text has no words and fails the fixed rules. Null languages and sources
 form groups of their own. Repeated rows get the same verdict. An empty table
@@ -144,20 +145,30 @@ def robust_models(rows: DataFrame) -> DataFrame:
     return stored(_factored(model), "quality-models")
 
 
+def _groups(sound: DataFrame) -> DataFrame:
+    """own, tongue and ``grp``, the estimate that judges each language-source group, or null."""
+    sizes = sound.groupBy("own", "tongue").count()
+    tongues = sizes.groupBy("tongue").agg(F.sum("count").alias("total"))
+    return sizes.join(tongues, "tongue").select("own", "tongue", F.when(F.col("count") >= MIN_ROWS, F.col("own")).when(
+        F.col("total") >= MIN_ROWS, F.col("tongue")).alias("grp"))
+
+
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Counts, base_failed and kept of every row, with its distance and ``mark``."""
     stats = stored(text_statistics(docs), "text-statistics")
     stats = stats.withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                              | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
     stats = stats.withColumns(_features())
-    own = F.concat_ws("\t", F.coalesce("lang", F.lit("\n")), F.coalesce("source", F.lit("\n")))
-    sound = stats.where("not base_failed").withColumn("own", own)
-    sizes = sound.groupBy("own").count().where(F.col("count") >= MIN_ROWS).select(
-        "own", F.col("own").alias("grp"))
-    sizes = stored(sizes, "quality-groups")
-    grouped = lambda df: df.join(sizes, "own", "left").withColumn("grp", F.coalesce("grp", F.lit("")))
-    models = robust_models(grouped(sound).select("grp", *FEATURES))
-    judged = grouped(stats.withColumn("own", own)).join(models, "grp", "left")
+    tongue = F.coalesce("lang", F.lit("\n"))
+    own = F.concat_ws("\t", tongue, F.coalesce("source", F.lit("\n")))
+    stats = stats.withColumn("own", own).withColumn("tongue", tongue)
+    sound = stats.where("not base_failed")
+    groups = stored(_groups(sound), "quality-groups")
+    wide = groups.where("grp = tongue").select("tongue").distinct()
+    feeds = groups.where("grp = own").select("own", "grp").union(
+        groups.join(wide, "tongue").select("own", F.col("tongue").alias("grp")))
+    models = robust_models(sound.join(feeds, "own").select("grp", *FEATURES))
+    judged = stats.join(groups.select("own", "grp"), "own", "left").join(models, "grp", "left")
     judged = judged.withColumn("distance", squared_distance())
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
