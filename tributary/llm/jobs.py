@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.llm import (exact_dedup, jaccard_join, licences, line_windows, mixing, passages, perspectives, quality,
-                             segmentation, token_counts)
+from tributary.llm import (exact_dedup, jaccard_join, licences, line_windows, main_text, mixing, passages, perspectives,
+                             quality, segmentation, token_alignment, token_counts)
 from tributary.llm.shared import table
 
 
@@ -67,3 +67,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document already has."""
     return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extracted(table(spark, data_dir, "pages"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two vocabularies match."""
+    return token_alignment.alignment(table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"),
+                                     tokenizer("piece_bpe_32k.model"))
