@@ -27,13 +27,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.segmentation import BLANK, blocks
+from tributary.llm.segmentation import BLANK
 from tributary.llm.shared import stored
 
 # How byte-level vocabularies cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FREQUENT = 1 << 19       # id pairs in the broadcast table
-REMEMBERED = 400_000     # windows that a worker remembers
+REMEMBERED = 250_000     # windows that a worker remembers
+BLOCK = 1_000_000        # bytes aligned at once
 SHIFT = 32               # an id pair is one number: A's id, then B's
 
 
@@ -52,6 +53,8 @@ class Tokenizers:
         import tiktoken
 
         model = json.loads(bpe_json)["model"]
+        if json.loads(bpe_json).get("normalizer"):
+            raise ValueError("the byte-level vocabulary must not normalise texts")
         byte_of = _byte_of()
         self.bytes_a: list[bytes] = [b""] * (max(model["vocab"].values()) + 1)
         ranks = {}
@@ -75,53 +78,28 @@ class Tokenizers:
         """Token ids of each text by both; none where the tokens do not spell the text."""
         out, none = [], (np.empty(0, np.uint32),) * 2
         for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
-            whole = (" " + text).encode()
-            a = self.a.encode_to_numpy(" " + text, disallowed_special=()) if text else none[0]
-            right = text and b"".join(map(self.bytes_b.__getitem__, b)) == whole \
-                and b"".join(map(self.bytes_a.__getitem__, a.tolist())) == whole
-            out.append((a, np.array(b, np.uint32)) if right else none)
+            # A's tokens always spell the text: every byte is an entry, and nothing is normalised.
+            right = text and b"".join(map(self.bytes_b.__getitem__, b)) == (" " + text).encode()
+            out.append((self.a.encode_to_numpy(" " + text, disallowed_special=()), np.array(b, np.uint32)) if right else none)
         return out
 
 
 class Windows(dict):
     """Token ids of a window, as bytes by A and by B -> its number; aligns what it has not met.
 
-    ``groups`` has each window's groups as text, ``pairs`` its links as id pairs.
+    ``groups`` has each window's groups as text. Its links are a stretch of
+    ``pairs``, as id pairs; ``sizes`` has the length of each stretch.
     """
 
     def __init__(self, tokenizers: Tokenizers):
         super().__init__()
         self.tokenizers = tokenizers
-        self.groups: list[str] = []
-        self.pairs: list[list[int]] = []
+        self.forget()
 
     def forget(self) -> None:
         self.clear()
-        self.groups, self.pairs = [], []
-
-    def __missing__(self, window: tuple[bytes, bytes]) -> int:
-        a, b = (np.frombuffer(side, np.uint32).tolist() for side in window)
-        size_a, size_b = self.tokenizers.bytes_a, self.tokenizers.bytes_b
-        groups, pairs, i, k, start_i, start_k, ahead = [], [], 0, 0, 0, 0, 0
-        ahead = len(size_a[a[0]]) - len(size_b[b[0]])       # bytes by which A's token ends after B's
-        while True:
-            pairs.append(a[i] << SHIFT | b[k])
-            if not ahead:
-                groups.append(f"{','.join(map(str, a[start_i:i + 1]))}|{','.join(map(str, b[start_k:k + 1]))}")
-                start_i, start_k = i + 1, k + 1
-                if start_i == len(a):
-                    break
-            step_a, step_b = ahead <= 0, ahead >= 0
-            if step_a:
-                i += 1
-                ahead += len(size_a[a[i]])
-            if step_b:
-                k += 1
-                ahead -= len(size_b[b[k]])
-        number = self[window] = len(self.groups)
-        self.groups.append(";".join(groups))
-        self.pairs.append(pairs)
-        return number
+        self.groups: list[str] = []
+        self.pairs, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
 
     def split(self, docs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Window numbers of all documents, each document's offset in them, and its number of groups."""
@@ -133,17 +111,63 @@ class Windows(dict):
         end_a, end_b = np.cumsum(t.size_a[a]), np.cumsum(t.size_b[b])
         after = np.zeros(end_a[-1] + 1, np.int32)           # place in B after the token that ends here
         after[end_b] = np.arange(1, len(b) + 1)
-        at_b = after[end_a]
-        at_a = np.flatnonzero(at_b) + 1
-        at_b = at_b[at_a - 1]
+        to_b = after[end_a]
+        to_a = np.flatnonzero(to_b) + 1                     # groups end before these tokens of A and B
+        to_b = to_b[to_a - 1]
         doc_end = np.cumsum([len(x) for x, _ in docs])
-        groups = np.diff(np.searchsorted(at_a, doc_end, "right"), prepend=0)
+        groups = np.diff(np.searchsorted(to_a, doc_end, "right"), prepend=0)
         # An anchor: both next tokens begin with a blank. A document begins with one, so its end is an anchor too.
-        anchor = np.append(t.spaced_a[a], True)[at_a] & np.append(t.spaced_b[b], True)[at_b]
-        at_a, at_b = at_a[anchor], at_b[anchor]
-        raw_a, raw_b, cut_a, cut_b = a.tobytes(), b.tobytes(), (4 * at_a).tolist(), (4 * at_b).tolist()
-        numbers = [self[raw_a[i:j], raw_b[k:l]] for i, j, k, l in zip([0, *cut_a], cut_a, [0, *cut_b], cut_b)]
-        return np.array(numbers), np.concatenate([[0], np.searchsorted(at_a, doc_end, "right")]), groups
+        anchor = np.flatnonzero(np.append(t.spaced_a[a], True)[to_a] & np.append(t.spaced_b[b], True)[to_b])
+        raw_a, raw_b, cut_a, cut_b = a.tobytes(), b.tobytes(), (4 * to_a[anchor]).tolist(), (4 * to_b[anchor]).tolist()
+        met = len(self)
+        numbers = np.array([self.setdefault((raw_a[i:j], raw_b[k:l]), len(self))
+                            for i, j, k, l in zip([0, *cut_a], cut_a, [0, *cut_b], cut_b)])
+        if len(self) > met:
+            first = np.flatnonzero(np.diff(np.maximum.accumulate(numbers).clip(met - 1), prepend=met - 1))
+            self._align(a, b, end_a, end_b, np.append(0, to_a), np.append(0, to_b), np.append(0, anchor + 1), first)
+        return numbers, np.append(0, np.searchsorted(to_a[anchor], doc_end, "right")), groups
+
+    def _align(self, a, b, end_a, end_b, to_a, to_b, anchor, new) -> None:
+        """Groups and links of the windows ``new``, each from one anchor to the next."""
+        low, high = anchor[new], anchor[new + 1]
+        one = _stretches(low, high)
+        side_a, side_b = (_written(ids, to[one], to[one + 1]) for ids, to in ((a, to_a), (b, to_b)))
+        text = [f"{x}|{y}" for x, y in zip(side_a, side_b)]
+        at = np.append(0, np.cumsum(high - low)).tolist()
+        self.groups += [text[i] if j == i + 1 else ";".join(text[i:j]) for i, j in zip(at, at[1:])]
+        # Between two neighbouring ends of either side lie the shared bytes of one link.
+        ends = np.zeros(end_a[-1] + 1, np.int8)
+        ends[end_a] = 1
+        ends[end_b] += 2
+        ends = ends[ends > 0]
+        of_a, of_b = ends & 1, ends >> 1
+        before = to_a + to_b - np.arange(len(to_a))         # links of the groups before
+        link = _stretches(before[low], before[high])
+        pairs = a[(np.cumsum(of_a) - of_a)[link]].astype(np.int64) << SHIFT | b[(np.cumsum(of_b) - of_b)[link]]
+        self.pairs, self.sizes = np.append(self.pairs, pairs), np.append(self.sizes, before[high] - before[low])
+
+
+def _written(ids: np.ndarray, low: np.ndarray, high: np.ndarray) -> list[str]:
+    """The ids of each stretch, separated by commas."""
+    names = list(map(str, ids[_stretches(low, high)].tolist()))
+    at = np.append(0, np.cumsum(high - low)).tolist()
+    return [names[i] if j == i + 1 else ",".join(names[i:j]) for i, j in zip(at, at[1:])]
+
+
+def _stretches(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All numbers from each low up to its high."""
+    size = high - low
+    return np.repeat(high - np.cumsum(size), size) + np.arange(size.sum())
+
+
+def _parts(batch, column: int):
+    """Slices of a batch with about BLOCK bytes in a column."""
+    from pyarrow import compute as pc
+
+    size = np.cumsum(pc.binary_length(batch.column(column)).to_numpy().astype(np.int64)) // BLOCK
+    ends = (np.flatnonzero(np.diff(size, append=-1)) + 1).tolist()
+    for i, j in zip([0, *ends], ends):
+        yield batch.slice(i, j - i)
 
 
 _WORKER: dict[int, Windows] = {}
@@ -160,11 +184,9 @@ def worker_windows(files: tuple[str, bytes]) -> Windows:
 
 def _pair_counts(windows: Windows, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Id pairs linked in windows used so often, with their number of links."""
-    met = np.flatnonzero(used)
-    pairs = [windows.pairs[w] for w in met.tolist()]
-    flat = np.fromiter((p for ps in pairs for p in ps), np.int64)
-    found, which = np.unique(flat, return_inverse=True)
-    return found, np.bincount(which, np.repeat(used[met], list(map(len, pairs))), len(found)).astype(np.int64)
+    times = np.repeat(used, windows.sizes)
+    found, which = np.unique(windows.pairs[times > 0], return_inverse=True)
+    return found, np.bincount(which, times[times > 0], len(found)).astype(np.int64)
 
 
 def _tokenised(docs: DataFrame, files, remembered: int) -> DataFrame:
@@ -186,17 +208,15 @@ def _tokenised(docs: DataFrame, files, remembered: int) -> DataFrame:
         for batch in batches:
             schema = schema or pa.schema([("row", pa.int64()), ("doc_id", batch.schema.field(1).type), ("a", pa.binary()), ("b", pa.binary()),
                                           ("n_groups", pa.int64()), ("groups_sha256", pa.string()), ("pair", pa.int64()), ("links", pa.int64())])
-            texts = batch.column(2).to_pylist()
-            for i, j in blocks(texts):
-                ids = windows.tokenizers.encode(texts[i:j])
+            for part in _parts(batch, 2):
+                ids = windows.tokenizers.encode(part.column(2).to_pylist())
                 numbers, at, groups = windows.split(ids)
-                used = np.pad(used, (0, len(windows.groups) - len(used))) + np.bincount(numbers, minlength=len(windows.groups))
+                used = np.pad(used, (0, len(windows) - len(used))) + np.bincount(numbers, minlength=len(windows))
                 text = [windows.groups[w] for w in numbers.tolist()]
                 hashes = [hashlib.sha256(";".join(text[k:l]).encode()).hexdigest() if l > k else "" for k, l in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(i, j - i), batch.column(1).slice(i, j - i), pa.array([a.tobytes() for a, _ in ids]),
-                     pa.array([b.tobytes() for _, b in ids]), pa.array(groups), pa.array(hashes, pa.string()),
-                     *[pa.nulls(j - i, pa.int64())] * 2], schema=schema)
+                    [part.column(0), part.column(1), *[pa.array([x.tobytes() for x in side], pa.binary()) for side in zip(*ids)],
+                     pa.array(groups), pa.array(hashes, pa.string()), *[pa.nulls(len(ids), pa.int64())] * 2], schema=schema)
                 if len(windows) > remembered:
                     yield from counted()
                     windows.forget()
@@ -216,41 +236,41 @@ def _looked_up(tokenised: DataFrame, files, frequent, remembered: int) -> DataFr
 
         windows = worker_windows(files.value)
         known, links, best = frequent.value
-        value = {k: np.zeros(0, np.int64) for k in ("sum", "best", "rest")}
+        figures = np.zeros((3, 0), np.int64)                # of each window: links of its pairs, best pairs, other pairs
 
-        def learn():
-            new = windows.pairs[len(value["sum"]):]
-            flat = np.fromiter((p for ps in new for p in ps), np.int64)
-            at = np.minimum(np.searchsorted(known, flat), len(known) - 1)
-            found = known[at] == flat
-            starts = np.cumsum([0, *map(len, new)])[:-1]
-            for k, x in (("sum", links[at] * found), ("best", best[at] & found), ("rest", ~found)):
-                value[k] = np.concatenate([value[k], np.add.reduceat(x.astype(np.int64), starts)])
+        def among(pairs):
+            at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+            return at, known[at] == pairs
 
         for batch in batches:
-            sides = [[np.frombuffer(x, np.uint32) for x in batch.column(c).to_pylist()] for c in (2, 3)]
-            ids = list(zip(*sides))
-            numbers, at, _ = windows.split(ids)
-            if len(windows.pairs) > len(value["sum"]):
-                learn()
-            total = {k: np.concatenate([[0], np.cumsum(v[numbers])])[at] for k, v in value.items()}
-            rest = [[]] * len(ids)
-            for d in np.flatnonzero(np.diff(total["rest"])).tolist():
-                odd = numbers[at[d]:at[d + 1]]
-                flat = np.array([p for w in odd[value["rest"][odd] > 0].tolist() for p in windows.pairs[w]])
-                rest[d] = flat[known[np.minimum(np.searchsorted(known, flat), len(known) - 1)] != flat]
-            n_a, n_b = (np.array(list(map(len, s)), np.int64) for s in sides)
-            groups = batch.column(4).to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(n_a), pa.array(n_b), batch.column(4), pa.array(n_a + n_b - groups),
-                 pa.array(np.diff(total["best"])), pa.array(np.diff(total["sum"])), batch.column(5), pa.array(rest, pa.list_(pa.int64()))],
-                ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rest"])
-            if len(windows) > remembered:
-                windows.forget()
-                value = {k: v[:0] for k, v in value.items()}
+            for part in _parts(batch, 2):
+                ids = list(zip(*[[np.frombuffer(x, np.uint32) for x in part.column(c).to_pylist()] for c in (2, 3)]))
+                numbers, at, groups = windows.split(ids)
+                starts = np.append(0, np.cumsum(windows.sizes))
+                if len(windows) > figures.shape[1]:
+                    new = starts[figures.shape[1]:-1]
+                    place, held = among(windows.pairs[new[0]:])
+                    values = np.stack([links[place] * held, best[place] & held, ~held]).astype(np.int64)
+                    figures = np.append(figures, np.add.reduceat(values, new - new[0], axis=1), axis=1)
+                total = np.pad(np.cumsum(figures[:, numbers], axis=1), ((0, 0), (1, 0)))[:, at]
+                count_sum, n_best, other = np.diff(total, axis=1)
+                rest = [[]] * len(ids)
+                for d in np.flatnonzero(other).tolist():
+                    odd = numbers[at[d]:at[d + 1]]
+                    odd = odd[figures[2, odd] > 0]
+                    pairs = windows.pairs[_stretches(starts[odd], starts[odd + 1])]
+                    rest[d] = pairs[~among(pairs)[1]]
+                n_a, n_b = (np.array(list(map(len, side)), np.int64) for side in zip(*ids))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), *map(pa.array, (n_a, n_b, groups, n_a + n_b - groups, n_best, count_sum)),
+                     part.column(4), pa.array(rest, pa.list_(pa.int64()))],
+                    ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rest"])
+                if len(windows) > remembered:
+                    windows.forget()
+                    figures = figures[:, :0]
 
     kind = tokenised.schema["doc_id"].dataType.simpleString()
-    rows = tokenised.where("pair is null").select("row", "doc_id", "a", "b", "n_groups", "groups_sha256")
+    rows = tokenised.where("pair is null").select("row", "doc_id", "a", "b", "groups_sha256")
     return rows.mapInArrow(run, f"row long, doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
                                 "count_sum long, groups_sha256 string, rest array<long>")
 
