@@ -72,6 +72,7 @@ class Tokenizers:
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace(BLANK, " ").encode() for i in range(self.b.vocab_size())]
         self.size_a, self.size_b = (np.array(list(map(len, x)), np.int64) for x in (self.bytes_a, self.bytes_b))
+        self.kinds = [np.min_scalar_type(len(x)) for x in (self.bytes_a, self.bytes_b)]    # small numbers for stored ids
         self.spaced_a, self.spaced_b = (np.array([t[:1] == b" " for t in x]) for x in (self.bytes_a, self.bytes_b))
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -85,7 +86,7 @@ class Tokenizers:
 
 
 class Windows(dict):
-    """Token ids of a window, as bytes by A and by B -> its number; aligns what it has not met.
+    """Token ids of a window by A and by B, as bytes -> its number; aligns what it has not met.
 
     ``groups`` has each window's groups as text. Its links are a stretch of
     ``pairs``, as id pairs; ``sizes`` has the length of each stretch.
@@ -118,10 +119,13 @@ class Windows(dict):
         groups = np.diff(np.searchsorted(to_a, doc_end, "right"), prepend=0)
         # An anchor: both next tokens begin with a blank. A document begins with one, so its end is an anchor too.
         anchor = np.flatnonzero(np.append(t.spaced_a[a], True)[to_a] & np.append(t.spaced_b[b], True)[to_b])
-        raw_a, raw_b, cut_a, cut_b = a.tobytes(), b.tobytes(), (4 * to_a[anchor]).tolist(), (4 * to_b[anchor]).tolist()
-        met = len(self)
-        numbers = np.array([self.setdefault((raw_a[i:j], raw_b[k:l]), len(self))
-                            for i, j, k, l in zip([0, *cut_a], cut_a, [0, *cut_b], cut_b)])
+        # Each window's ids lie together, A's before B's; B's are raised, so that no two windows look alike.
+        cut_a, cut_b = np.append(0, to_a[anchor]), np.append(0, to_b[anchor])
+        mixed = np.empty(len(a) + len(b), np.uint32)
+        mixed[np.arange(len(a)) + np.repeat(cut_b[:-1], np.diff(cut_a))] = a
+        mixed[np.arange(len(b)) + np.repeat(cut_a[1:], np.diff(cut_b))] = b + np.uint32(len(t.bytes_a))
+        raw, cuts, met = mixed.tobytes(), (4 * (cut_a + cut_b)).tolist(), len(self)
+        numbers = np.array([self.setdefault(raw[i:j], len(self)) for i, j in zip(cuts, cuts[1:])])
         if len(self) > met:
             first = np.flatnonzero(np.diff(np.maximum.accumulate(numbers).clip(met - 1), prepend=met - 1))
             self._align(a, b, end_a, end_b, np.append(0, to_a), np.append(0, to_b), np.append(0, anchor + 1), first)
@@ -215,7 +219,8 @@ def _tokenised(docs: DataFrame, files, remembered: int) -> DataFrame:
                 text = [windows.groups[w] for w in numbers.tolist()]
                 hashes = [hashlib.sha256(";".join(text[k:l]).encode()).hexdigest() if l > k else "" for k, l in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), *[pa.array([x.tobytes() for x in side], pa.binary()) for side in zip(*ids)],
+                    [part.column(0), part.column(1), *[pa.array([x.astype(kind).tobytes() for x in side], pa.binary())
+                                                       for side, kind in zip(zip(*ids), windows.tokenizers.kinds)],
                      pa.array(groups), pa.array(hashes, pa.string()), *[pa.nulls(len(ids), pa.int64())] * 2], schema=schema)
                 if len(windows) > remembered:
                     yield from counted()
@@ -244,7 +249,8 @@ def _looked_up(tokenised: DataFrame, files, frequent, remembered: int) -> DataFr
 
         for batch in batches:
             for part in _parts(batch, 2):
-                ids = list(zip(*[[np.frombuffer(x, np.uint32) for x in part.column(c).to_pylist()] for c in (2, 3)]))
+                ids = list(zip(*[[np.frombuffer(x, kind).astype(np.uint32) for x in part.column(c).to_pylist()]
+                                 for c, kind in zip((2, 3), windows.tokenizers.kinds)]))
                 numbers, at, groups = windows.split(ids)
                 starts = np.append(0, np.cumsum(windows.sizes))
                 if len(windows) > figures.shape[1]:
