@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
@@ -162,12 +162,76 @@ def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
         weighted.unpersist()
 
 
+def steps_to(vertices: DataFrame, edges: DataFrame, target) -> DataFrame:
+    """Fewest edges to follow from every vertex to ``target``; null where no chain leads there.
+
+    The search runs backwards from the target. Each round joins only the vertices
+    reached last to the links that end in them; adaptive execution broadcasts a small
+    front and splits a popular vertex's links otherwise. Every front is checkpointed,
+    so plans stay one round deep and a lost executor costs one round.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.where("src != dst").select("src", "dst").distinct().persist()
+    front = vertices.select("id").where(F.col("id") == F.lit(target)).select("id", F.lit(0).alias("steps")).checkpoint()
+    reached = front
+    try:
+        while not front.isEmpty():
+            ahead = links.join(front, links["dst"] == front["id"], "left_semi").select(F.col("src").alias("id")).distinct()
+            steps = front.first().steps + 1
+            front = ahead.join(reached, "id", "left_anti").select("id", F.lit(steps).alias("steps")).checkpoint()
+            reached = reached.unionByName(front)
+            if steps % 20 == 0:
+                reached = reached.checkpoint()
+        return vertices.select("id").join(reached, "id", "left").checkpoint()
+    finally:
+        links.unpersist()
+
+
+def suggested_contacts(edges: DataFrame, k: int = 5, busy_paths: int = 1_000_000) -> DataFrame:
+    """For each vertex the ``k`` vertices, not yet linked to, that most of its contacts link to.
+
+    A contact with many links in and many out would join every one of the first to
+    every one of the second. Such busy contacts (more than ``busy_paths`` two-step
+    paths) are left out of that join. Vertices with the same busy contacts share one
+    ranked list instead: of it, each takes as many entries as it has contacts, which it
+    may have to skip, and ``k`` + 1 more. The result is the same for any ``busy_paths``.
+    """
+    links = edges.where("src != dst").select("src", "dst").distinct().persist()
+    outgoing = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+    incoming = links.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in"))
+    busy = outgoing.join(incoming, "id").where(F.col("out") * F.col("in") > busy_paths).select(F.col("id").alias("dst"))
+    second = links.select(F.col("src").alias("via"), F.col("dst").alias("other"))
+
+    calm = links.join(busy, "dst", "left_anti").select(F.col("src").alias("id"), F.col("dst").alias("via"))
+    pairs = calm.join(second, "via").groupBy("id", "other").agg(F.count(F.lit(1)).alias("shared"))
+
+    circles = (links.join(busy, "dst").groupBy(F.col("src").alias("id"))
+               .agg(F.array_sort(F.collect_list("dst")).alias("circle")))
+    # A pair met through calm contacts may share busy ones too.
+    more = (pairs.join(circles, "id").select("id", "other", F.explode("circle").alias("via"))
+            .join(second, ["via", "other"]).groupBy("id", "other").agg(F.count(F.lit(1)).alias("more")))
+    pairs = pairs.join(more, ["id", "other"], "left").select(
+        "id", "other", (F.col("shared") + F.coalesce("more", F.lit(0))).alias("shared"))
+
+    listed = (circles.select("circle").distinct().select("circle", F.explode("circle").alias("via")).join(second, "via")
+              .groupBy("circle", "other").agg(F.count(F.lit(1)).alias("shared")))
+    best_first = Window.partitionBy("circle").orderBy(F.desc("shared"), "other")
+    listed = listed.withColumn("place", F.row_number().over(best_first))
+    asked = circles.join(outgoing, "id").select("id", "circle", F.explode(F.sequence(F.lit(1), (F.col("out") + 1 + k).cast("int"))).alias("place"))
+    pairs = pairs.unionByName(asked.join(listed, ["circle", "place"]).select("id", "other", "shared"))
+
+    new = (pairs.where("id != other").groupBy("id", "other").agg(F.max("shared").alias("shared"))
+           .join(links.select(F.col("src").alias("id"), F.col("dst").alias("other")), ["id", "other"], "left_anti"))
+    order = Window.partitionBy("id").orderBy(F.desc("shared"), "other")
+    return new.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k).select(
+        "id", "position", F.col("other").alias("suggested_id"), "shared")
+
+
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows by ``order`` with their position from 1.
 
     ``orderBy().limit()`` plans as a per-partition top-k merged on one task,
     so only k rows per partition move; the position is numbered over those k.
     """
-    from pyspark.sql.window import Window
     best = df.orderBy(*order).limit(k)
     return best.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -28,15 +28,15 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
         pf.hashtags("text").alias("hashtags"))
 
 
-def order_posts(df: DataFrame, legacy: bool = False) -> DataFrame:
-    """Posts in creation order (ties by post id).
+def order_posts(df: DataFrame, legacy: bool = False, within: tuple[str, ...] = ()) -> DataFrame:
+    """Posts in creation order (ties by post id), inside each group of equal ``within`` columns.
 
     ``legacy=True`` sorts by the Java-style date text instead, which orders
     alphabetically by weekday name first (Fri before Mon), as text dates do.
     """
     if legacy:
-        return df.orderBy(pf.format_post_date("created_at"), "post_id")
-    return df.orderBy("created_at", "post_id")
+        return df.orderBy(*within, pf.format_post_date("created_at"), "post_id")
+    return df.orderBy(*within, "created_at", "post_id")
 
 
 def tracked(posts: DataFrame, terms=pf.TRACKED_TERMS) -> DataFrame:
@@ -66,6 +66,10 @@ def dedup_by_text(df: DataFrame, order: list, keep: list[str]) -> DataFrame:
             .select("text", *[F.col(f"_s.{k}").alias(k) for k in keep]))
 
 
+# How a shared post begins.
+SHARE_PREFIX = r"\ART @[^ :]+: "
+
+
 def nulls_last(c):
     return [F.col(c).isNull(), F.col(c)]
 
@@ -127,6 +131,24 @@ def hashtag_window_counts(posts: DataFrame, size: str = "10 seconds", slide: str
                     F.col("window.end").alias("window_end"), "hashtag", "count"))
 
 
+def request_spread(posts: DataFrame) -> DataFrame:
+    """Posts, shares and authors of each tracked, urgent request text.
+
+    A share repeats a post's text behind ``RT @name: ``; without that prefix both are
+    the same request. Posts and authors are reduced to one row per text and id
+    before they are counted, so a request shared by millions is no single task's work.
+    """
+    rows = posts.select("post_id", F.col("user.id").alias("author"), "created_at",
+                        F.regexp_replace("text", SHARE_PREFIX, "").alias("request"),
+                        F.col("text").rlike(SHARE_PREFIX).alias("share"))
+    rows = urgent(tracked(rows.withColumnRenamed("request", "text")))
+    by_post = rows.groupBy("text", "post_id").agg(F.max("share").alias("share"), F.min("created_at").alias("created_at"))
+    spread = by_post.groupBy("text").agg(F.count(F.lit(1)).alias("posts"), F.count_if("share").alias("shares"),
+                                         F.min("created_at").alias("first_created_at"))
+    authors = rows.select("text", "author").distinct().groupBy("text").agg(F.count("author").alias("authors"))
+    return spread.join(authors, "text").select("text", "posts", "shares", "authors", "first_created_at")
+
+
 def per_location(rows: DataFrame) -> DataFrame:
     """Rows per exact location value (null is its own group)."""
     return rows.groupBy("location").agg(F.count(F.lit(1)).alias("requests"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .graph import top_k
+
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table with its row count (every row counted)."""
@@ -47,7 +49,7 @@ def sales_per_day(sales: DataFrame) -> DataFrame:
     return sales.groupBy("date").agg(F.count(F.lit(1)).alias("sales_count"))
 
 
-def _sales_by_product(sales: DataFrame, *keys: str) -> DataFrame:
+def sales_by_product(sales: DataFrame, *keys: str) -> DataFrame:
     """Partial sums of sales per product (and keys), before meeting products."""
     return (sales.filter(F.col("product_id").isNotNull())
             .groupBy(*keys, "product_id")
@@ -56,13 +58,46 @@ def _sales_by_product(sales: DataFrame, *keys: str) -> DataFrame:
                  F.sum(F.col("num_pieces_sold").cast("long")).alias("pieces")))
 
 
+def revenue_per_product(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Name, matched sale rows and revenue of every sold product, from :func:`sales_by_product` sums."""
+    return totals.join(products.select("product_id", "product_name", F.col("price").cast("double").alias("price")),
+                       "product_id").select(
+        "product_id", "product_name", F.col("rows").alias("sales_count"),
+        F.when(F.col("priced_rows") > 0, F.col("price") * F.col("pieces")).alias("revenue"))
+
+
+def top_sold(sales: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with most pieces sold; only these meet the products table."""
+    pieces = sales_by_product(sales).select("product_id", F.coalesce("pieces", F.lit(0)).alias("pieces"))
+    best = top_k(pieces, k, F.desc("pieces"), F.asc("product_id"))
+    return F.broadcast(best).join(products.select("product_id", "product_name"), "product_id", "left").select(
+        "position", "product_id", "product_name", "pieces")
+
+
+def checked_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order: whether it can be dated and priced, and its revenue.
+
+    Rows with the same order id are repeated deliveries of one sale. ``status`` is
+    ``clean`` or the first reason to set the sale aside. Orders are deduplicated on
+    the columns that matter, without the raw bill text, before they meet products.
+    """
+    orders = sales.select("order_id", "product_id", "seller_id", "date", "num_pieces_sold").dropDuplicates(["order_id"])
+    known = products.select("product_id", F.col("price").cast("double").alias("price"), F.lit(True).alias("known"))
+    reason = (F.when(F.col("product_id").isNull(), "null_product").when(F.col("known").isNull(), "unknown_product")
+              .when(F.col("date").isNull(), "null_date").when(F.col("num_pieces_sold").isNull(), "null_pieces")
+              .when(F.col("price").isNull(), "null_price").otherwise("clean"))
+    return orders.join(known, "product_id", "left").withColumn("status", reason).select(
+        "order_id", "product_id", "seller_id", "date", "num_pieces_sold", "status",
+        F.when(F.col("status") == "clean", F.col("price") * F.col("num_pieces_sold")).alias("revenue"))
+
+
 def _price_table(products: DataFrame) -> DataFrame:
     return products.select("product_id", F.col("price").cast("double").alias("price"))
 
 
 def average_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Mean of price * pieces over sales matched to a product, both non-null."""
-    joined = _sales_by_product(sales).join(_price_table(products), "product_id")
+    joined = sales_by_product(sales).join(_price_table(products), "product_id")
     usable = F.col("price").isNotNull()
     return joined.agg(
         (F.sum(F.when(usable, F.col("price") * F.col("pieces")))
@@ -71,7 +106,7 @@ def average_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def revenue_per_day(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Joined rows, revenue and mean revenue per sale for each date."""
-    joined = _sales_by_product(sales, "date").join(_price_table(products), "product_id")
+    joined = sales_by_product(sales, "date").join(_price_table(products), "product_id")
     usable = F.col("price").isNotNull() & (F.col("priced_rows") > 0)
     revenue = F.sum(F.when(usable, F.col("price") * F.col("pieces")))
     priced = F.sum(F.when(usable, F.col("priced_rows")))
@@ -148,8 +183,8 @@ def late_sales(sales: DataFrame, year_start: str) -> DataFrame:
     """Sale rows and pieces dated before ``year_start``, per seller and month of their date."""
     return (sales.filter(F.col("date") < F.to_date(F.lit(year_start)))
             .groupBy("seller_id", F.trunc("date", "month").alias("month"))
-            .agg(F.count(F.lit(1)).alias("sales_count"),
-                 F.coalesce(F.sum(F.col("num_pieces_sold").cast("long")), F.lit(0)).alias("pieces")))
+            .agg(F.count(F.lit(1)).alias("late_rows"),
+                 F.coalesce(F.sum(F.col("num_pieces_sold").cast("long")), F.lit(0)).alias("late_pieces")))
 
 
 # The report row in SQL. Sales are summed per product before meeting

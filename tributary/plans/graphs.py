@@ -157,3 +157,15 @@ def people_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         return g.pagerank(spark, vertices, relations)
     finally:
         relations.unpersist()
+
+
+def steps_to_most_linked_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many relations lead from each person to the one with most incoming relations."""
+    vertices, relations = _people_graph(spark, data_dir)
+    top = g.in_degrees(relations).orderBy(F.desc("in_degree"), "id").first()
+    return g.steps_to(vertices, relations, top and top.id)
+
+
+def contact_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new contacts for each person: those that most of their contacts are linked to."""
+    return g.suggested_contacts(read_table(spark, data_dir, "relations"))

@@ -73,3 +73,8 @@ def approx_distinct_users_per_window(spark: SparkSession, data_dir: str) -> Data
 def hashtag_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashtag counts in 10-second windows sliding every 5 seconds."""
     return ops.hashtag_window_counts(_posts(spark, data_dir))
+
+
+def request_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts, shares and different authors of each urgent blood request."""
+    return ops.request_spread(_posts(spark, data_dir))

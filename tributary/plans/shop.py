@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import sales as ops
 from ..session import fresh_dir
 from ..sources.tables import read_table
+from ..streaming import sinks
 
 
 def _sales(spark, data_dir):
@@ -78,6 +80,32 @@ def late_sales_report(spark: SparkSession, data_dir: str, year_start: str = "202
     return ops.late_sales(_sales(spark, data_dir), year_start)
 
 
+def top_sold_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with most pieces sold, with their names."""
+    return ops.top_sold(_sales(spark, data_dir), _products(spark, data_dir))
+
+
+def load_clean_sales(sales: DataFrame, products: DataFrame, home: str) -> DataFrame:
+    """Store checked sales by date under ``home``: ``clean`` ones, and the others with their reason.
+
+    A load replaces what an earlier one stored, so running it again adds nothing.
+    The reread tables are returned as one.
+    """
+    spark = sales.sparkSession
+    checked = ops.checked_sales(sales, products)
+    is_clean = F.col("status") == "clean"
+    for name, rows in (("clean", checked.where(is_clean)), ("quarantine", checked.where(~is_clean))):
+        sinks.replace_table(rows, f"{home}/{name}", "date")
+    stored = [sinks.stored_rows(spark, f"{home}/{name}", checked.schema) for name in ("clean", "quarantine")]
+    return stored[0].unionByName(stored[1])
+
+
+def clean_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales load: every order once, stored by date as clean or set aside with the reason."""
+    return load_clean_sales(_sales(spark, data_dir), _products(spark, data_dir),
+                            fresh_dir(spark, "clean_sales_load")).select("order_id", "date", "status", "revenue")
+
+
 def sales_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop report: table sizes, per-day figures and mean revenue per sale.
 

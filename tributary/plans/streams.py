@@ -8,7 +8,6 @@ checkpoint root.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from ..schemas import POST_SCHEMA
 from ..session import fresh_dir, listing_settings, scoped_conf
 from ..sources import streams as src
 from ..sources.tables import read_table, table_path
-from ..streaming import jobs, sinks
+from ..streaming import jobs, maintenance, sinks
 
 def _replay(spark, data_dir, table, ts, run, job):
     """Run ``job`` (a stream in, its started query out) over ``table`` in ``ts`` order.
@@ -36,12 +35,7 @@ def _replay(spark, data_dir, table, ts, run, job):
 def _urgent_rows(spark, data_dir, folder):
     """The urgent requests stored under ``folder``; none where no batch had any."""
     schema = post_ops.urgent_requests(read_table(spark, data_dir, "posts")).select(*post_ops.URGENT_COLUMNS).schema
-    try:
-        return spark.read.schema(schema).parquet(folder).select(*post_ops.URGENT_COLUMNS)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return sinks.stored_rows(spark, folder, schema)
 
 
 def event_body_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +69,7 @@ def windowed_word_count_watermarked(spark: SparkSession, data_dir: str) -> DataF
     run = fresh_dir(spark, "windowed_word_count_watermarked")
     _replay(spark, data_dir, "line_events", "arrived_at", run, lambda events: jobs.windowed_word_count_watermarked(
         w.decode_lines(events), f"{run}/out", f"{run}/checkpoint", "arrived_at"))
-    return spark.read.parquet(f"{run}/out").select("window_start", "window_end", "word", "count")
+    return sinks.stored_rows(spark, f"{run}/out", "window_start timestamp, window_end timestamp, word string, count long")
 
 
 def socket_windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +92,7 @@ def batch_word_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "batch_word_count_files")
     _replay(spark, data_dir, "line_events", "arrived_at", run, lambda events: jobs.batch_word_count_files(
         w.decode_lines(events), f"{run}/text", f"{run}/table", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/table").select(
+    return sinks.stored_rows(spark, f"{run}/table", "batch long, word string, count long").select(
         F.timestamp_seconds("batch").alias("batch_start"), "word", "count")
 
 
@@ -107,11 +101,8 @@ def tracked_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     run = fresh_dir(spark, "tracked_post_archive")
     _replay(spark, data_dir, "posts", "received_at", run, lambda posts: jobs.archive_posts(
         posts, f"{run}/archive", f"{run}/checkpoint"))
-    with scoped_conf(spark, listing_settings(spark)):
-        schema = StructType(POST_SCHEMA.fields + [StructField("batch_id", LongType()),
-                                                   StructField("batch", LongType())])
-        archived = (spark.read.schema(schema).option("timestampFormat", src.JSON_TIMESTAMP_FORMAT)
-                    .json(f"{run}/archive"))
+    schema = StructType(POST_SCHEMA.fields + [StructField("batch_id", LongType()), StructField("batch", LongType())])
+    archived = sinks.stored_rows(spark, f"{run}/archive", schema, "json", timestampFormat=src.JSON_TIMESTAMP_FORMAT)
     return archived.select(F.timestamp_seconds(F.col("batch") * 5).alias("batch_start"),
                            "post_id", "received_at")
 
@@ -183,3 +174,30 @@ def posts_json_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         stream = src.stream_posts(spark, f"{run}/landing", files_per_trigger=1000)
         jobs.run_to_end(jobs.land_posts_stream(stream, f"{run}/table", f"{run}/checkpoint"))
     return spark.read.schema(POST_SCHEMA).parquet(f"{run}/table")
+
+
+def posts_stored_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post once, although the feed delivers some again in later batches."""
+    run = fresh_dir(spark, "posts_stored_once")
+    _replay(spark, data_dir, "posts", "received_at", run, lambda posts: jobs.posts_stored_once(
+        posts, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.parquet(f"{run}/out").select("post_id", "created_at", "received_at", "text")
+
+
+def streamed_product_revenue(spark: SparkSession, data_dir: str, files: int = 12) -> DataFrame:
+    """Running revenue per product over sales that land as a folder of at least ``files`` files."""
+    run = fresh_dir(spark, "streamed_product_revenue")
+    sales = read_table(spark, data_dir, "product_sales").select("product_id", "num_pieces_sold")
+    sales.repartition(max(files, spark.sparkContext.defaultParallelism)).write.parquet(f"{run}/sales")
+    landed = src.stream_files(spark, f"{run}/sales", sales.schema, files_per_trigger=max(files, spark.sparkContext.defaultParallelism) // 3)
+    jobs.run_to_end(jobs.product_revenue(landed, read_table(spark, data_dir, "products"), f"{run}/out", f"{run}/checkpoint"))
+    return sinks.latest_published(spark, f"{run}/out").select("product_id", "product_name", "sales_count", "revenue")
+
+
+def urgent_requests_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored urgent requests, one file per second with any, rewritten into one file per minute."""
+    run = fresh_dir(spark, "urgent_requests_compaction")
+    requests = urgent_blood_requests(spark, data_dir)
+    sinks.one_file_each(requests.withColumn("second", F.unix_seconds("batch_start")), f"{run}/by_second", "second")
+    spans = maintenance.compacted(spark, f"{run}/by_second", f"{run}/by_minute", requests.schema, "batch_start", 60)
+    return spans.select(F.col("span_start").alias("minute_start"), F.col("rows").alias("requests"), "files_before", "files_after")

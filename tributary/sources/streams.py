@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.keys import epoch_bucket
+from ..session import fresh_dir
 
 # JSON timestamps keep microseconds (the default text keeps milliseconds).
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -58,25 +59,32 @@ def stream_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def land_in_time_order(df: DataFrame, ts: str, folder: str, slices: int = 4,
                        align_seconds: int = 60, rows_per_slice: int = 50_000_000) -> Iterator[int]:
-    """Add ``df`` to ``folder`` in at least ``slices`` slices in ``ts`` order, cut at aligned spans.
+    """Add ``df`` to a new ``folder`` in at least ``slices`` slices in ``ts`` order, cut at aligned spans.
 
     Each slice covers a contiguous time range whose edges are multiples of
     ``align_seconds`` since the epoch, so every arrival batch of that length
-    or shorter lies in one of them. All tasks that read a range also write it,
-    and the number of slices grows with the table. Rows without a time are
-    left out: they never arrive. Yields each slice's number once it has landed,
-    and lands the next when asked to go on.
+    or shorter lies in one of them. One pass over ``df`` deals its rows to the
+    slices, whose number grows with the table; each is then read once. Rows without
+    a time are left out: they never arrive. Yields each slice's number once it has
+    landed, and lands the next when asked to go on. A table without rows lands as one
+    empty slice.
     """
     span = df.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi"), F.count(ts).alias("n")).first()
     if span.lo is None:
+        df.limit(0).write.parquet(folder)
+        yield 0
         return
     slices = max(slices, -(-span.n // rows_per_slice))
     lo = int(span.lo.timestamp()) // align_seconds * align_seconds
     hi = (int(span.hi.timestamp()) // align_seconds + 1) * align_seconds
     step = max(1, -(-((hi - lo) // align_seconds) // slices)) * align_seconds
-    for i, start in enumerate(range(lo, hi, step)):
-        in_range = (F.col(ts) >= F.timestamp_seconds(F.lit(start))) & (F.col(ts) < F.timestamp_seconds(F.lit(start + step)))
-        df.filter(in_range).write.mode("append").parquet(folder)
+    waiting = fresh_dir(df.sparkSession, "slices")
+    number = F.floor((F.unix_seconds(ts) - lo) / step).alias("number")
+    (df.filter(F.col(ts).isNotNull()).select(F.struct("*").alias("row"), number)
+     .write.partitionBy("number").parquet(waiting))
+    for i in range(-(-(hi - lo) // step)):
+        part = df.sparkSession.read.schema(StructType([StructField("row", df.schema), StructField("number", LongType())])).parquet(waiting)
+        part.where(F.col("number") == i).select("row.*").write.mode("append").parquet(folder)
         yield i
 
 

@@ -26,12 +26,17 @@ from pyspark.sql.window import Window
 from ..functions import posts as pf
 from ..functions.keys import epoch_bucket
 from ..operators import posts as post_ops
+from ..operators import sales as sale_ops
 from ..operators import words as w
 from ..operators.ordering import number_rows
+from ..session import scoped_conf
 from ..sources.streams import JSON_TIMESTAMP_FORMAT
 from . import sinks
 
 DRAIN = {"availableNow": True}
+# State that outgrows the executors' memory lies on their disks, and its changes in the checkpoint.
+DISK_STATE = {"spark.sql.streaming.stateStore.providerClass":
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
 def _start(df_writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -57,18 +62,25 @@ def run_to_end(query: StreamingQuery) -> None:
 
 # ---- lines -----------------------------------------------------------------------
 
-def event_body_lines(events: DataFrame, out: str, checkpoint: str, preview: int = 20,
+def event_body_lines(events: DataFrame, out: str, checkpoint: str, preview: int = 3,
                      trigger: dict | None = None) -> StreamingQuery:
     """Decode binary event bodies into text lines as they arrive.
 
-    Every micro-batch is stored under ``out/batch_id=<id>`` and its first
-    ``preview`` lines are printed, as a console sink would.
+    Every micro-batch is stored under ``out/batch_id=<id>``. Of each second's
+    arrivals the first ``preview`` lines are printed, as a console sink would.
     """
     lines = w.decode_lines(events)
 
     def sink(batch, batch_id):
         sinks.write_batch(batch, out, batch_id)
-        batch.show(preview, truncate=False)
+        second = F.unix_seconds("arrived_at").alias("second")
+        in_order = Window.partitionBy("second").orderBy("event_id")
+        shown = (batch.select(second, "event_id", "value").withColumn("place", F.row_number().over(in_order))
+                 .where(F.col("place") <= preview).orderBy("second", "place"))
+        for row in shown.select(F.timestamp_seconds("second").alias("at"), "place", "value").toLocalIterator():
+            if row.place == 1:
+                print(f"--- {row.at}")
+            print(row.value)
     return _start(lines.writeStream.foreachBatch(_each_batch(sink)), checkpoint, trigger)
 
 
@@ -178,8 +190,8 @@ def post_sequence_log(posts: DataFrame, out: str, state: str, checkpoint: str,
 
     def sink(batch, batch_id):
         spark = batch.sparkSession
-        earlier = sinks.read_batches(spark, state, before=batch_id)
-        start = 0 if earlier is None else (earlier.agg(F.max("through")).first()[0] or 0)
+        earlier = sinks.state_before(spark, state, batch_id, "through long").first()
+        start = earlier.through if earlier else 0
         order = [F.col("second"), F.col("created_at"), F.col("post_id"), F.col("received_at")]
         numbered = number_rows(batch, order, parts, start)
         sinks.write_batch(numbered.select("seq", "post_id", "received_at", "text", "domains"),
@@ -204,12 +216,44 @@ def urgent_blood_requests(posts: DataFrame, out: str, checkpoint: str, trigger:
         rows = post_ops.urgent_requests(batch)
         if rows.isEmpty():
             return
-        ordered = rows.orderBy("batch_start", "created_at", "post_id").select(*post_ops.URGENT_COLUMNS)
+        ordered = post_ops.order_posts(rows, within=("batch_start",)).select(*post_ops.URGENT_COLUMNS)
         if fail_in_batch is not None and batch_id == fail_in_batch:
             sinks.write_batch(ordered.limit(max(1, ordered.count() // 2)), out, batch_id)
             raise RuntimeError(f"stopped inside batch {batch_id}")
         sinks.write_batch(ordered, out, batch_id)
-    return _start(posts.writeStream.foreachBatch(_each_batch(sink)), checkpoint, trigger)
+    wanted = post_ops.urgent(post_ops.tracked(posts))
+    return _start(wanted.writeStream.foreachBatch(_each_batch(sink)), checkpoint, trigger)
+
+
+def posts_stored_once(posts: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every post once, however often and however late it is delivered again.
+
+    State holds each post's first delivery and the times of the micro-batches that met
+    it first and last. A micro-batch stores the posts that it is the first to meet. Its time is
+    part of the checkpoint, so a retried one decides alike. Of deliveries in one
+    micro-batch, the earliest received counts.
+    """
+    met = (posts.select("post_id", F.struct("received_at", "created_at", "text").alias("delivery"),
+                        F.current_timestamp().alias("now"))
+           .groupBy("post_id").agg(F.min("delivery").alias("first"), F.min("now").alias("met"), F.max("now").alias("now")))
+
+    def sink(batch, batch_id):
+        new = batch.where("met = now").select("post_id", "first.created_at", "first.received_at", "first.text")
+        sinks.write_batch(new, out, batch_id)
+    with scoped_conf(posts.sparkSession, DISK_STATE):
+        return _start(met.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
+
+
+def product_revenue(sales: DataFrame, products: DataFrame, out: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Running sale rows and revenue per product, republished whole on each trigger.
+
+    Sales are summed by product in the stream's state; only the sums meet the stored
+    products table, so a product that holds a tenth of all sales is one row there.
+    """
+    def sink(batch, batch_id):
+        sinks.write_batch(sale_ops.revenue_per_product(batch, products), out, batch_id)
+    return _start(sale_ops.sales_by_product(sales).writeStream.outputMode("complete").foreachBatch(sink), checkpoint, trigger)
 
 
 def tracked_posts_per_minute_watermarked(posts: DataFrame, out: str, state: str, checkpoint: str,
@@ -228,28 +272,28 @@ def tracked_posts_per_minute_watermarked(posts: DataFrame, out: str, state: str,
 
     def sink(batch, batch_id):
         spark = batch.sparkSession
-        earlier = sinks.read_batches(spark, state, before=batch_id)
-        carried = None if earlier is None else earlier.agg(F.max("latest")).first()[0]
-        keyed = batch.select("created_at", epoch_bucket("received_at", 1).alias("second"),
-                             pf.matches_any_term("text", terms).alias("is_tracked"))
+        earlier = sinks.state_before(spark, state, batch_id, "latest timestamp").first()
+        carried = earlier and earlier.latest
         seen_before = Window.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
-        per_second = keyed.groupBy("second").agg(F.max("created_at").alias("latest"))
+        per_second = batch.groupBy("second").agg(F.max("created_at").alias("latest"))
         prior = F.max("latest").over(seen_before)
         if carried is not None:
             prior = F.greatest(prior, F.lit(carried))
         marks = per_second.select("second", (prior - delay).alias("watermark"))
-        kept = (keyed.filter("is_tracked").join(marks, "second")
+        kept = (batch.filter("is_tracked").join(marks, "second")
                 .filter(F.col("watermark").isNull() | (F.col("created_at") >= F.col("watermark"))))
         counts = (kept.groupBy(F.window("created_at", window))
                   .agg(F.count(F.lit(1)).alias("posts"))
                   .select(F.col("window.start").alias("window_start"),
                           F.col("window.end").alias("window_end"), "posts"))
         sinks.write_batch(counts, out, batch_id)
-        latest = keyed.agg(F.max("created_at").alias("latest"))
+        latest = batch.agg(F.max("created_at").alias("latest"))
         if carried is not None:
             latest = latest.select(F.greatest("latest", F.lit(carried)).alias("latest"))
         sinks.write_batch(latest, state, batch_id)
-    return _start(posts.writeStream.foreachBatch(_each_batch(sink)), checkpoint, trigger)
+    keyed = posts.select("created_at", epoch_bucket("received_at", 1).alias("second"),
+                         pf.matches_any_term("text", terms).alias("is_tracked"))
+    return _start(keyed.writeStream.foreachBatch(_each_batch(sink)), checkpoint, trigger)
 
 
 def land_posts_stream(posts: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

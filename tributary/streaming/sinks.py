@@ -7,23 +7,28 @@ a failure replaces exactly what that batch wrote before.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ..session import listing_settings, scoped_conf
 
-def overwrite_partitions(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
-                         options: dict | None = None) -> None:
-    """Write ``df`` under ``path`` partitioned by ``keys``, replacing only those partitions.
 
-    Rows are hash-partitioned on ``keys`` first, so each partition folder gets
-    one file and the folders are written by parallel tasks.
+def replace_table(df: DataFrame, path: str, by: str) -> None:
+    """Store ``df`` under ``path`` with a folder for each value of ``by``, in place of what was there.
+
+    Adaptive execution deals the rows by value, splits large values over several
+    files and writes small ones with one, so one busy day is no single task's work.
     """
+    (df.hint("rebalance", F.col(by)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(by).parquet(path))
+
+
+def one_file_each(df: DataFrame, path: str, by: str) -> None:
+    """Store ``df`` under a new ``path`` with one folder, holding one file, for each value of ``by``."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = (df.repartition(parts, *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*keys).format(fmt))
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.save(path)
+    df.repartition(parts, by).write.option("maxRecordsPerFile", 0).partitionBy(by).parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
@@ -39,19 +44,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
     writer.save(f"{path}/batch_id={batch_id}")
 
 
-def read_batches(spark, path: str, schema=None, before: int | None = None) -> DataFrame | None:
-    """Rows stored by :func:`write_batch`, optionally only batches below ``before``.
-
-    Returns None when nothing has been stored yet.
-    """
-    from pyspark.errors import AnalysisException
+def stored_rows(spark, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
+    """The rows stored under ``path``, as ``schema`` declares them; none where nothing has been stored yet."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if before is not None:
-        table = table.filter(F.col("batch_id") < F.lit(before))
-    return table
+        with scoped_conf(spark, listing_settings(spark)):
+            return spark.read.schema(schema).options(**options).format(fmt).load(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def state_before(spark, path: str, batch_id: int, schema: str) -> DataFrame:
+    """What :func:`write_batch` stored for the batch just before; nothing for the first."""
+    return stored_rows(spark, f"{path}/batch_id={batch_id - 1}", schema)
 
 
 def publish_complete(path: str):
