@@ -50,12 +50,27 @@ def test_review_queries_match_sql(spark, small_dir, odd_dir, name):
         assert_same(getattr(models, name)(spark, d), d, sql_statement(name))
 
 
-def test_python_grams_match_spark(spark, small_dir):
+def python_grams(text):
+    """The kind-prefixed grams of one text, in plain Python."""
+    import regex
+    lowered = (text or "").lower()
+    tokens = regex.findall(mf.WORD_RUN, lowered)
+    squeezed = regex.sub(mf.WHITE_SPACE + "+", " ", lowered).strip(" ")
+    return ([f"word1:{t}" for t in tokens] + [f"word2:{a} {b}" for a, b in zip(tokens, tokens[1:])]
+            + [f"char3:{squeezed[i:i + 3]}" for i in range(len(squeezed) - 2)])
+
+
+def test_grams_and_their_slots_match_python(spark, small_dir):
+    import xxhash
     reviews = read_table(spark, small_dir, "reviews").select("ReviewText").distinct()
-    extra = spark.createDataFrame([("Été  à\tPARIS\r\n!!",), ("",), ("ab",), ("İstanbul ΟΔΟΣ",)], "ReviewText string")
-    rows = reviews.unionByName(extra).select("ReviewText", mf.text_grams(F.col("ReviewText")).alias("g")).collect()
+    extra = spark.createDataFrame([("Été  à\tPARIS\r\n!!",), ("",), ("ab",), ("İstanbul ΟΔΟΣ",), (None,)], "ReviewText string")
+    rows = reviews.unionByName(extra).select("ReviewText", mf.text_grams(F.col("ReviewText")).alias("g"),
+                                             F.expr(mf.slots_sql("ReviewText")).alias("s")).collect()
     for r in rows:
-        assert r.g == mf.python_grams(r.ReviewText), r.ReviewText
+        grams = python_grams(r.ReviewText)
+        assert r.g == grams, r.ReviewText
+        signed = [int.from_bytes(xxhash.xxh64_digest(g.encode(), 42), "big", signed=True) for g in grams]
+        assert r.s == [h % mf.SLOTS for h in signed]
 
 
 def test_heart_training_laws_and_scoring(spark):
@@ -108,6 +123,15 @@ def test_review_training_and_sql_scoring(spark):
     own = serve.score_texts(model, read_table(spark, d, "reviews"), "ReviewText", ["review_id"])
     joined = sql.join(own, "review_id")
     assert joined.filter(F.col("prediction") != F.col("positive")).count() == 0
+    report = {r.model: r for r in models.model_holdout_report(spark, d).collect()}
+    assert report["sentiment"].test_rows == row.test_rows
+    for r in report.values():
+        tp, fp, negatives = r.true_positives, r.false_positives, r.test_rows - r.positives
+        assert r.accuracy == pytest.approx((tp + negatives - fp) / r.test_rows)
+        assert r.positive_precision == pytest.approx(tp / (tp + fp)) and r.positive_recall == pytest.approx(tp / r.positives)
+        assert r.negative_recall == pytest.approx((negatives - fp) / negatives)
+    for c in ("auc_roc", "accuracy", "f1", "log_loss", "log_loss_reduction"):
+        assert getattr(report["sentiment"], c) == pytest.approx(getattr(row, c))
 
 
 def test_model_quality_laws_at_larger_scale(spark):

@@ -54,17 +54,23 @@ def ngram_counts(reviews: DataFrame, key: str = "review_id", text: str = "Review
     return per_kind.groupBy(key, "kind", "gram").agg(F.count(F.lit(1)).cast("int").alias("count"))
 
 
-def python_grams(text: str | None) -> list[str]:
-    """The same kind-prefixed grams as :func:`text_grams`, for one Python string.
+# Width of the hashed text features: whatever the corpus holds, the model has this many weights.
+SLOTS = 1 << 18
 
-    Used inside vectorised scoring functions, where each Arrow batch of texts
-    is featurised in the Python worker.
+
+def slots_sql(text: str, slots: int = SLOTS) -> str:
+    """SQL for the hashed n-grams of the SQL expression ``text``, as numbers below ``slots``.
+
+    The grams are those of :func:`text_grams`. Each goes to the slot its hash names,
+    so there is no vocabulary to fit, and no gram is left out. Being SQL, it serves
+    both the training rows and the body of a SQL function.
     """
-    import regex
-    lowered = (text or "").lower()
-    tokens = regex.findall(WORD_RUN, lowered)
-    squeezed = regex.sub(WHITE_SPACE + "+", " ", lowered).strip(" ")
-    out = [f"word1:{t}" for t in tokens]
-    out += [f"word2:{a} {b}" for a, b in zip(tokens, tokens[1:])]
-    out += [f"char3:{squeezed[i:i + 3]}" for i in range(len(squeezed) - 2)]
-    return out
+    lowered = f"lower(coalesce({text}, ''))"
+    words = f"regexp_extract_all({lowered}, r'({WORD_RUN})', 1)"
+    squeezed = f"trim(regexp_replace({lowered}, r'[ \t\n\x0B\f\r]+', ' '))"
+    return f"""transform(concat(
+        transform({words}, w -> concat('word1:', w)),
+        zip_with(slice({words}, 1, greatest(size({words}) - 1, 0)), slice({words}, 2, greatest(size({words}) - 1, 0)),
+                 (v, w) -> concat('word2:', v, ' ', w)),
+        transform(filter(sequence(0, greatest(length({squeezed}) - 2, 0)), i -> i > 0), i -> concat('char3:', substring({squeezed}, i, 3)))
+    ), gram -> CAST(pmod(xxhash64(gram), {slots}) AS INT))"""

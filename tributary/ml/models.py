@@ -8,15 +8,15 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .features import text_grams
+from .features import SLOTS, slots_sql
 
 
-def boosted_trees_pipeline(features, label: str = "label", max_iter: int = 15, max_depth: int = 4,
-                           step: float = 0.2, seed: int = 42) -> Pipeline:
+def boosted_trees_pipeline(features, label: str = "label", max_iter: int = 100, max_depth: int = 4,
+                           step: float = 0.1, seed: int = 42) -> Pipeline:
     """Feature vector (unscaled, in ``features`` order) then a boosted tree classifier."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(features), outputCol="features"),
@@ -25,25 +25,23 @@ def boosted_trees_pipeline(features, label: str = "label", max_iter: int = 15, m
     ])
 
 
-def text_classifier_pipeline(label: str = "label", vocab: int = 1 << 18, reg: float = 0.02,
+def text_classifier_pipeline(label: str = "label", slots: int = SLOTS, reg: float = 0.02,
                              max_iter: int = 500) -> Pipeline:
-    """Counted n-grams (a ``grams`` column, see :func:`with_grams`), L2-normalised,
+    """Counts of hashed n-grams (a ``slots`` column, see :func:`with_slots`), L2-normalised,
     then logistic regression.
-
-    The vocabulary is capped at ``vocab`` most frequent grams, which bounds the
-    model (and what a SQL scoring function ships to executors) whatever the
-    corpus size.
     """
+    # The slot numbers are the vocabulary: known beforehand, and the same for any corpus.
+    counts = CountVectorizerModel.from_vocabulary([str(i) for i in range(slots)], inputCol="slots", outputCol="counts")
     return Pipeline(stages=[
-        CountVectorizer(inputCol="grams", outputCol="counts", vocabSize=vocab),
+        counts,
         Normalizer(inputCol="counts", outputCol="features", p=2.0),
         LogisticRegression(labelCol=label, featuresCol="features", regParam=reg, maxIter=max_iter),
     ])
 
 
-def with_grams(df: DataFrame, text: str) -> DataFrame:
-    """Add the ``grams`` column the text pipeline reads."""
-    return df.withColumn("grams", text_grams(F.col(text)))
+def with_slots(df: DataFrame, text: str, slots: int = SLOTS) -> DataFrame:
+    """Add the ``slots`` column that the text pipeline reads."""
+    return df.withColumn("slots", F.expr(slots_sql(f"`{text}`", slots)).cast("array<string>"))
 
 
 def kmeans(features_df: DataFrame, k: int = 3, tol: float = 1e-6, max_iter: int = 300, seed: int = 42):

@@ -2,7 +2,7 @@
 
 A fitted MLlib model cannot travel inside a Python function, so the SQL
 functions carry the model's parameters instead: the tree ensemble's node
-arrays, or the text model's vocabulary and coefficients. They are read once
+arrays, or the text model's weights. They are read once
 when the function is registered (they are model-sized, not data-sized) and
 shipped to executors with the function; every Arrow batch is then scored
 with vectorised NumPy.
@@ -10,18 +10,17 @@ with vectorised NumPy.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .features import python_grams
+from .features import slots_sql
+from .models import with_slots
 
 
 def _stage(model: PipelineModel, kind):
@@ -112,53 +111,36 @@ def register_model_function(spark: SparkSession, model_path: str, name: str = "M
     return predict
 
 
-def text_parameters(model: PipelineModel):
-    """Gram-to-column index, coefficients and intercept of a fitted text pipeline."""
-    cv = _stage(model, CountVectorizerModel)
-    lr = _stage(model, LogisticRegressionModel)
-    index = {g: i for i, g in enumerate(cv.vocabulary)}
-    return index, np.asarray(lr.coefficients.toArray()), float(lr.intercept)
-
-
-def text_probability(texts: pd.Series, params) -> np.ndarray:
-    """Positive-class probability for each text, as the text pipeline computes it."""
-    index, coef, intercept = params
-    out = np.empty(len(texts))
-    for k, text in enumerate(texts):
-        counts: dict[int, float] = {}
-        for g in python_grams(text):
-            j = index.get(g)
-            if j is not None:
-                counts[j] = counts.get(j, 0.0) + 1.0
-        if counts:
-            idx = np.fromiter(counts.keys(), dtype=np.int64)
-            val = np.fromiter(counts.values(), dtype=float)
-            val = val / math.sqrt(float(np.dot(val, val)))
-            margin = float(np.dot(coef[idx], val)) + intercept
-        else:
-            margin = intercept
-        out[k] = 1.0 / (1.0 + math.exp(-margin))
-    return out
+def text_margins(slots: pa.ListArray, weights: np.ndarray, intercept: float) -> np.ndarray:
+    """Margin of each text from its hashed n-grams: one sparse product for the whole batch."""
+    lengths = slots.value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(slots)), lengths)
+    cells, counts = np.unique(rows * len(weights) + slots.flatten().to_numpy(), return_counts=True)
+    rows, slot = np.divmod(cells, len(weights))
+    norm = np.sqrt(np.bincount(rows, counts.astype(float) ** 2, len(slots)))
+    return np.bincount(rows, weights[slot] * counts, len(slots)) / np.where(norm > 0, norm, 1.0) + intercept
 
 
 def register_text_function(spark: SparkSession, model: PipelineModel, name: str = "positive_review"):
     """Register SQL function ``name(text) -> boolean`` for a fitted text pipeline.
 
-    True when the model's probability of the positive class exceeds 0.5.
+    True when the model's probability of the positive class exceeds 0.5. Spark cuts
+    and hashes the n-grams; only their slot numbers go to the scorer, a batch at a time.
     """
-    params = text_parameters(model)
+    fitted = _stage(model, LogisticRegressionModel)
+    weights, intercept = np.asarray(fitted.coefficients.toArray()), float(fitted.intercept)
 
-    @F.pandas_udf("boolean")
-    def predict(texts: pd.Series) -> pd.Series:
-        return pd.Series(text_probability(texts, params) > 0.5, dtype="boolean")
+    @F.arrow_udf("boolean")
+    def positive(slots: pa.Array) -> pa.Array:
+        return pa.array(text_margins(slots, weights, intercept) > 0.0)
 
-    spark.udf.register(name, predict)
-    return predict
+    spark.udf.register(f"{name}_slots", positive)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(review STRING) RETURNS BOOLEAN "
+              f"RETURN {name}_slots({slots_sql('review', len(weights))})")
 
 
 def score_texts(model: PipelineModel, df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """Apply a fitted text pipeline to ``df[text]``: probability and positive flag."""
-    from .models import with_grams
-    scored = model.transform(with_grams(df.select(*keep, text), text))
+    scored = model.transform(with_slots(df.select(*keep, text), text))
     prob = vector_to_array("probability")[1]
     return scored.select(*keep, prob.alias("probability"), (prob > 0.5).alias("positive"))

@@ -32,8 +32,13 @@ def _model_path(spark, job, data_dir, table):
     return f"{checkpoint_root(spark)}/models/{job}-{table_key(spark, table_path(data_dir, table))}"
 
 
-def _metrics_row(scored: DataFrame, counts: DataFrame) -> DataFrame:
-    """One row: train/test counts and hold-out metrics of (label, score, probability, prediction).
+METRICS = ["accuracy", "auc_roc", "auc_pr", "f1", "log_loss", "log_loss_reduction",
+           "positive_precision", "positive_recall", "negative_precision", "negative_recall"]
+TRAINING_METRICS = ["auc_roc", "accuracy", "f1", "log_loss", "log_loss_reduction"]
+
+
+def _metrics_row(scored: DataFrame, counts: DataFrame, metrics: list[str]) -> DataFrame:
+    """One row: the columns of ``counts`` and hold-out ``metrics`` of (label, score, probability, prediction).
 
     Each metric family is one aggregate, fetched as one struct-valued scalar
     subquery, so the row costs four small jobs.
@@ -46,8 +51,7 @@ def _metrics_row(scored: DataFrame, counts: DataFrame) -> DataFrame:
         "loss": m.log_loss_metrics(scored),
     }
     row = spark.range(1).select(*[df.select(F.struct("*")).scalar().alias(k) for k, df in parts.items()])
-    return row.select("counts.train_rows", "counts.test_rows", "curve.auc_roc", "cls.accuracy", "cls.f1",
-                      "loss.log_loss", "loss.log_loss_reduction")
+    return row.select("counts.*", "cls.*", "curve.*", "loss.*").select(*counts.columns, *metrics)
 
 
 def _scored_for_metrics(model, test: DataFrame) -> DataFrame:
@@ -105,7 +109,7 @@ def heart_gbt_training(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = rows.agg(F.count_if(~F.col("is_test")).cast("long").alias("train_rows"),
                       F.count_if("is_test").cast("long").alias("test_rows"))
     scored = _scored_for_metrics(model, test).persist()
-    _metrics_row(scored, counts).write.parquet(f"{run}/metrics")
+    _metrics_row(scored, counts, TRAINING_METRICS).write.parquet(f"{run}/metrics")
     result = spark.read.parquet(f"{run}/metrics")
     result.show(truncate=False)
     scored.unpersist()
@@ -225,20 +229,24 @@ def _landed_reviews(spark, data_dir, run):
     return back.select(*schema[:2], (F.col("Sentiment") == "1").alias("is_positive"))
 
 
+def _review_training_rows(reviews: DataFrame) -> DataFrame:
+    """Hashed n-grams, label and side of the split, of (review_id, ReviewText, is_positive)."""
+    return mm.with_slots(reviews, "ReviewText").select(
+        "review_id", "slots", F.coalesce("is_positive", F.lit(False)).cast("double").alias("label"),
+        in_test_split(F.col("review_id")).alias("is_test"))
+
+
 def review_sentiment_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment job: CSV in, seeded 80/20 split, n-gram logistic model, metrics, save."""
     run = fresh_dir(spark, "review_sentiment_training")
-    rows = (mm.with_grams(_landed_reviews(spark, data_dir, run), "ReviewText")
-            .select("review_id", "grams", F.coalesce("is_positive", F.lit(False)).cast("double").alias("label"),
-                    in_test_split(F.col("review_id")).alias("is_test"))
-            .persist())
+    rows = _review_training_rows(_landed_reviews(spark, data_dir, run)).persist()
     model = mm.text_classifier_pipeline().fit(rows.filter(~F.col("is_test")))
-    mm.publish_model(model, _model_path(spark, "review_sentiment", data_dir, "reviews"),
-                     rows.select("grams").schema)
+    mm.publish_model(model, _model_path(spark, "review_sentiment_hashed", data_dir, "reviews"),
+                     rows.select("slots").schema)
     counts = rows.agg(F.count_if(~F.col("is_test")).cast("long").alias("train_rows"),
                       F.count_if("is_test").cast("long").alias("test_rows"))
     scored = _scored_for_metrics(model, rows.filter("is_test")).persist()
-    _metrics_row(scored, counts).write.parquet(f"{run}/metrics")
+    _metrics_row(scored, counts, TRAINING_METRICS).write.parquet(f"{run}/metrics")
     result = spark.read.parquet(f"{run}/metrics")
     result.show(truncate=False)
     scored.unpersist()
@@ -247,7 +255,7 @@ def review_sentiment_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_model(spark: SparkSession, data_dir: str):
-    home = _model_path(spark, "review_sentiment", data_dir, "reviews")
+    home = _model_path(spark, "review_sentiment_hashed", data_dir, "reviews")
     _, model = mm.latest_model(home)
     if model is None:
         review_sentiment_training(spark, data_dir)
@@ -266,3 +274,24 @@ def post_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review sentiment model applied to the text of every post."""
     posts = read_table(spark, data_dir, "posts")
     return serve.score_texts(review_model(spark, data_dir), posts, "text", ["post_id", "received_at"])
+
+
+# ---- evaluation ------------------------------------------------------------------------------
+
+def model_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hold-out metrics of the saved heart and sentiment models, one row each."""
+    out = fresh_dir(spark, "model_holdout_report")
+    reviews = labeled_reviews(spark, data_dir).select(
+        "review_id", F.col("text").alias("ReviewText"), F.col("label").alias("is_positive"))
+    rows = {"heart": (heart_model(spark, data_dir)[1], _heart_training_rows(read_table(spark, data_dir, "heart_records"))),
+            "sentiment": (review_model(spark, data_dir), _review_training_rows(reviews))}
+    for name, (model, labelled) in rows.items():
+        scored = _scored_for_metrics(model, labelled.where("is_test")).persist()
+        counts = scored.agg(F.lit(name).alias("model"), F.count(F.lit(1)).alias("test_rows"), F.count_if("label").alias("positives"),
+                            F.count_if(F.col("label") & F.col("prediction")).alias("true_positives"),
+                            F.count_if(~F.col("label") & F.col("prediction")).alias("false_positives"))
+        _metrics_row(scored, counts, METRICS).write.mode("append").parquet(out)
+        scored.unpersist()
+    report = spark.read.parquet(out)
+    report.show(truncate=False, vertical=True)
+    return report
