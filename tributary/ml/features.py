@@ -55,7 +55,7 @@ def ngram_counts(reviews: DataFrame, key: str = "review_id", text: str = "Review
 
 
 # Width of the hashed text features: whatever the corpus holds, the model has this many weights.
-SLOTS = 1 << 18
+SLOTS = 1 << 16
 
 
 def slots_sql(text: str, slots: int = SLOTS) -> str:
