@@ -18,17 +18,22 @@ fate. An empty table gives an empty result; extra columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.shared import rows_of, stored, text_mark, words_of
 
+log = logging.getLogger(__name__)
+
 MARGINS = ("source", "lang", "topic")
 TEMPER = 0.7
 TOPICS = 8
 TOPIC_FEATURES = 256
 SHARE = 0.5              # share of all tokens that the sample holds
-SWEEPS = 60
+SWEEPS = 5               # between two looks at the change
+MOST_SWEEPS = 500
 TOLERANCE = 1e-2         # largest relative change of a cell in the last sweep
 
 
@@ -62,31 +67,36 @@ def tempered_targets(cells: DataFrame, power: float = TEMPER) -> dict[str, DataF
 def raked(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """The cells with ``weight``, their share of the mixture after raking.
 
-    One sweep scales the cells to each margin in turn. Cells and factors stay
-    distributed; a margin may have any number of levels.
+    One sweep scales the cells to each margin in turn. The targets join the cells once
+    and travel with them, so a sweep is three sums over windows. Cells stay
+    distributed; a margin may have any number of levels. Where sweeps still change
+    something after MOST_SWEEPS, a warning says how much.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 1.0
     fitted = cells.withColumn("weight", F.col("tokens") / total)
-    for sweep in range(SWEEPS):
-        before = fitted.withColumn("before", F.col("weight"))
-        for m in MARGINS:
-            have = before.groupBy(F.col(m).alias("level")).agg(F.sum("weight").alias("have"))
-            factor = have.join(targets[m], "level").select(
-                F.col("level").alias(m), (F.col("target") / F.col("have")).alias("factor"))
-            before = before.join(factor, m).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-        swept = stored(before, f"raking-{sweep}")
-        change = swept.agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0] or 0.0
-        fitted = swept.drop("before")
-        if change < TOLERANCE:
-            break
-    return fitted
+    for m in MARGINS:
+        fitted = fitted.join(targets[m].select(F.col("level").alias(m), F.col("target").alias(f"target_{m}")), m)
+    change, sweeps = 1.0, 0
+    while change >= TOLERANCE and sweeps < MOST_SWEEPS:
+        for _ in range(SWEEPS):
+            fitted = fitted.withColumn("before", F.col("weight"))
+            for m in MARGINS:
+                have = F.sum("weight").over(Window.partitionBy(m))
+                fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"target_{m}") / have)
+        sweeps += SWEEPS
+        fitted = stored(fitted, "raking")
+        change = fitted.agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0] or 0.0
+    if change >= TOLERANCE:
+        log.warning("cells still change by %.3g after %d raking sweeps", change, sweeps)
+    return fitted.select(*cells.columns, "weight")
 
 
 def sampling_rates(cells: DataFrame, share: float = SHARE) -> DataFrame:
     """The raked cells with ``rate``, the probability of each of their documents.
 
     Rates are in proportion to weight over tokens, and at most 1; their common
-    scale makes the expected sample hold ``share`` of all tokens.
+    scale makes the expected sample hold ``share`` of all tokens. Where a cell would
+    need its documents more than once, it stays below its target.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 1.0
     lift = F.col("weight") * total / F.col("tokens")
