@@ -142,13 +142,21 @@ def _profiles(batches):
              _longs(lists), _longs(subsets)], ["doc_id", "mark", "node", "n", "lists", "subsets"])
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """256 bits of a set, as four longs: whether an even or odd number of shingles falls on each.
+
+    The bits of two sets differ in at most as many places as the sets do.
+    """
+    return np.packbits(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=256).astype(np.uint8) & 1).view(np.uint64)
+
+
 def _sets(batches):
-    """node and whole shingle set of rows (node, text)."""
+    """node, whole shingle set and its parity bits of rows (node, text)."""
     import pyarrow as pa
 
     for batch in batches:
         sets = [np.unique(shingle_hashes(t)) for t in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), _longs(sets)], ["node", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), _longs(sets), _longs(list(map(parity, sets)))], ["node", "shingles", "bits"])
 
 
 def _needed(n: Column) -> Column:
@@ -260,18 +268,25 @@ def _drawn_pairs(rows: DataFrame, turn: int) -> DataFrame:
     return best.select(F.col("node").alias("a"), F.explode("best.b").alias("b"))
 
 
-def _all_pairs(rows: DataFrame) -> DataFrame:
+def _few_differ(a: str, b: str) -> Column:
+    """Whether parity bits leave room for a link: linked sets of n and m differ in (n + m) / 7 shingles at most."""
+    differ = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(4)), F.lit(0))
+    return 7 * differ <= F.col("n_a") + F.col("n_b")
+
+
+def _all_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Every two sets of different components, one of them a hub, that may be linked by what their lists tell.
 
     The smaller set of a link holds a shared shingle among its rarest seventh,
     so only those entries look for partners of at least their size.
     """
-    side = lambda x, rows: rows.select("h", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "rest", "root", "hub")])
+    rows = rows.join(sets.select("node", "bits"), "node")
+    side = lambda x, rows: rows.select("h", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "n", "rest", "root", "hub", "bits")])
     smaller, larger = side("a", rows.where(_within_reach("n", "n", F.col("rest")))), side("b", rows)
     return smaller.join(larger, "h").where(
         (F.col("root_a") != F.col("root_b")) & (F.col("hub_a") | F.col("hub_b"))
         & F.expr("n_a < n_b OR n_a = n_b AND node_a < node_b") & _sizes_fit("n_a", "n_b")
-        & _within_reach("n_a", "n_b", F.least("rest_a", "rest_b"))).select(
+        & _within_reach("n_a", "n_b", F.least("rest_a", "rest_b")) & _few_differ("bits_a", "bits_b")).select(
             F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
 
 
@@ -295,7 +310,7 @@ def _components(lists: DataFrame, sets: DataFrame, links: DataFrame) -> DataFram
         if not entries:
             return roots
         last = pairs <= FEW * entries or apart > 0.8 * before
-        found = stored(_linked(_all_pairs(rows) if last else _drawn_pairs(rows, turn), sets), f"found-links-{turn}")
+        found = stored(_linked(_all_pairs(rows, sets) if last else _drawn_pairs(rows, turn), sets), f"found-links-{turn}")
         before, turn = apart, turn + 1
         if not found.isEmpty():
             roots = _joined(roots, found)
@@ -314,7 +329,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "mark")).alias("row"))
     wanted = wanted.select("node", F.col("row.doc_id").alias("id"), F.col("row.mark").alias("row_mark"))
     texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.id) & (rows.mark == wanted.row_mark)).select("node", "text")
-    sets = stored(texts.mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]), "shingle-sets")
+    sets = stored(texts.mapInArrow(_sets, "node long, shingles array<long>, bits array<long>").dropDuplicates(["node"]), "shingle-sets")
     links = stored(_small_links(profiles).union(_linked(_family_pairs(lists), sets)), "family-links")
     roots = _components(lists, sets, links)
     placed = profiles.select("doc_id", "mark", "node", "n").join(roots, "node", "left").withColumn(
