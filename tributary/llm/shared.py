@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,17 @@ from tributary.session import fresh_dir
 
 # The ASCII white space that separates words: space, tab, line breaks.
 BLANKS = r"[\x20\x09-\x0D]"
+BLOCK = 1_000_000        # bytes of text that a Python worker handles at once
+
+
+def parts_of(batch, column: int, size: int = BLOCK):
+    """Slices of an Arrow batch with about ``size`` bytes in a text or binary column."""
+    from pyarrow import compute as pc
+
+    number = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)) // size
+    ends = (np.flatnonzero(np.diff(number, append=-1)) + 1).tolist()
+    for i, j in zip([0, *ends], ends):
+        yield batch.slice(i, j - i)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -28,13 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.segmentation import BLANK
-from tributary.llm.shared import stored
+from tributary.llm.shared import parts_of, stored
 
 # How byte-level vocabularies cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FREQUENT = 1 << 19       # id pairs in the broadcast table
 REMEMBERED = 250_000     # windows that a worker remembers
-BLOCK = 1_000_000        # bytes aligned at once
 SHIFT = 32               # an id pair is one number: A's id, then B's
 
 
@@ -164,16 +163,6 @@ def _stretches(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.repeat(high - np.cumsum(size), size) + np.arange(size.sum())
 
 
-def _parts(batch, column: int):
-    """Slices of a batch with about BLOCK bytes in a column."""
-    from pyarrow import compute as pc
-
-    size = np.cumsum(pc.binary_length(batch.column(column)).to_numpy().astype(np.int64)) // BLOCK
-    ends = (np.flatnonzero(np.diff(size, append=-1)) + 1).tolist()
-    for i, j in zip([0, *ends], ends):
-        yield batch.slice(i, j - i)
-
-
 _WORKER: dict[int, Windows] = {}
 
 
@@ -212,7 +201,7 @@ def _tokenised(docs: DataFrame, files, remembered: int) -> DataFrame:
         for batch in batches:
             schema = schema or pa.schema([("row", pa.int64()), ("doc_id", batch.schema.field(1).type), ("a", pa.binary()), ("b", pa.binary()),
                                           ("n_groups", pa.int64()), ("groups_sha256", pa.string()), ("pair", pa.int64()), ("links", pa.int64())])
-            for part in _parts(batch, 2):
+            for part in parts_of(batch, 2):
                 ids = windows.tokenizers.encode(part.column(2).to_pylist())
                 numbers, at, groups = windows.split(ids)
                 used = np.pad(used, (0, len(windows) - len(used))) + np.bincount(numbers, minlength=len(windows))
@@ -248,7 +237,7 @@ def _looked_up(tokenised: DataFrame, files, frequent, remembered: int) -> DataFr
             return at, known[at] == pairs
 
         for batch in batches:
-            for part in _parts(batch, 2):
+            for part in parts_of(batch, 2):
                 ids = list(zip(*[[np.frombuffer(x, kind).astype(np.uint32) for x in part.column(c).to_pylist()]
                                  for c, kind in zip((2, 3), windows.tokenizers.kinds)]))
                 numbers, at, groups = windows.split(ids)
