@@ -4,7 +4,8 @@ Every three consecutive non-blank lines form a window, and windows overlap. A
 window seen before, in an earlier document or earlier in the same one, marks
 its lines; the marked lines of a document are merged and removed. Order is by
 doc_id, then by place. Each removed line survives in the first place where its
-window stands.
+window stands, or in that of another repeated window that covers it there. A window
+that overlaps its own first place leaves the shared lines alone.
 
 Lines are compared without the white space around them. A null text counts as
 empty, and texts of under three non-blank lines stay as they are. Rows that repeat id
@@ -40,10 +41,12 @@ def line_windows(docs: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id, text without repeated passages, n_lines and n_removed of every row."""
     windows = stored(line_windows(docs), "line-windows")
-    place = F.struct("doc_id", "mark", "first")
+    place = F.struct("doc_id", "mark", "first", "last")
     origin = windows.groupBy("h1", "h2").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n"))
     later = windows.join(origin.where("n > 1").drop("n"), ["h1", "h2"]).where(place != F.col("origin"))
-    spans = later.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    same_text = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("mark") == F.col("origin.mark"))
+    first = F.when(same_text, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first"))
+    spans = later.groupBy("doc_id", "mark").agg(F.collect_list(F.struct(first.alias("first"), "last")).alias("spans"))
     spans = spans.select(F.col("doc_id").alias("id"), F.col("mark").alias("span_mark"), F.array_distinct(F.flatten(
         F.transform("spans", lambda s: F.sequence(s["first"], s["last"])))).alias("covered"))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), text_mark(F.col("text")).alias("mark"))
