@@ -18,16 +18,24 @@ def epoch_bucket(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(start)
 
 
+def split_number(key: Column | str, seed: int = 42) -> Column:
+    """The first 8 hex digits of MD5('<seed>:<key>') as a number from 0 up to 2^32."""
+    text = F.concat(F.lit(f"{seed}:"), _col(key).cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+
+
+def fold_of(key: Column | str, folds: int = 5, seed: int = 42) -> Column:
+    """A key's fold, 1 to ``folds``. Fold 1 of five holds the keys of the default test split."""
+    return (F.floor(split_number(key, seed) * folds / F.lit(2 ** 32)) + 1).cast("int")
+
+
 def in_test_split(key: Column | str, seed: int = 42, test_fraction: float = 0.2) -> Column:
     """Reproducible hold-out membership from a key.
 
-    A key is a test key when the first 8 hex digits of MD5('<seed>:<key>'),
-    read as an unsigned 32-bit integer, fall below ``test_fraction * 2^32``.
+    A key is a test key when its :func:`split_number` is below ``test_fraction * 2^32``.
     The same key always lands on the same side, whatever the partitioning.
     """
-    text = F.concat(F.lit(f"{seed}:"), _col(key).cast("string"))
-    bucket = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
-    return bucket < F.lit(test_fraction * 2 ** 32)
+    return split_number(key, seed) < F.lit(test_fraction * 2 ** 32)
 
 
 def train_test_split(df, key: str | None = None, test_fraction: float = 0.2, seed: int = 42):

@@ -235,3 +235,15 @@ def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def ranked_words(titles: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame:
+    """For every word of any title, the ``k`` best-ranked vertices whose title has it.
+
+    Spark keeps only ``k`` vertices of a word per task before the shuffle, so a word that
+    every title has costs no more than a rare one.
+    """
+    words = F.explode(F.array_distinct(F.split(F.lower("title"), " "))).alias("word")
+    listed = titles.join(ranks, "id").select(words, "id", F.round("rank", 4).alias("score")).where("word != ''")
+    best = Window.partitionBy("word").orderBy(F.desc("score"), "id")
+    return listed.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k).select("word", "position", "id", "score")

@@ -39,3 +39,20 @@ def number_rows(df: DataFrame, order: list[Column], parts: int, start=0, name: s
     numbered = ranged.withColumn("_r", F.row_number().over(inside)).join(F.broadcast(offsets), "_part")
     return numbered.withColumn(name, (base + F.col("_o") + F.col("_r")).cast("long")).drop(
         "_part", "_o", "_r")
+
+
+def running_totals(df: DataFrame, order: list[Column], parts: int, sums: list[str], within: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``cum_<column>`` for each of ``sums``: its total over all rows up to this one in ``order``.
+
+    With ``within``, totals start anew for every value of those columns, and ``order``
+    must begin with them. Each range of rows is summed by itself, then adds what earlier ranges
+    hold (one small row per range and group), so a large group is no single task's work.
+    """
+    ranged = in_ranges(df, parts, *order)
+    before = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part", *within).agg(*[F.sum(s).alias(f"_t_{s}") for s in sums])
+    offsets = totals.select("_part", *within, *[F.coalesce(F.sum(f"_t_{s}").over(before), F.lit(0)).alias(f"_o_{s}") for s in sums])
+    inside = Window.partitionBy("_part", *within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = ranged.select("*", *[F.sum(s).over(inside).alias(f"_r_{s}") for s in sums])
+    return running.join(offsets, ["_part", *within]).select(
+        *[F.col(c) for c in df.columns], *[(F.col(f"_r_{s}") + F.col(f"_o_{s}")).alias(f"cum_{s}") for s in sums])

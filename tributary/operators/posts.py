@@ -8,7 +8,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import posts as pf
@@ -152,3 +152,25 @@ def request_spread(posts: DataFrame) -> DataFrame:
 def per_location(rows: DataFrame) -> DataFrame:
     """Rows per exact location value (null is its own group)."""
     return rows.groupBy("location").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def posts_per_hashtag(posts: DataFrame, seconds: int) -> DataFrame:
+    """Posts with each hashtag per ``seconds``-long window of creation time; a repeated hashtag counts once."""
+    tags = posts.select(epoch_bucket("created_at", seconds).alias("window_start"),
+                        F.explode(F.array_distinct(pf.hashtags("text"))).alias("hashtag"))
+    return tags.groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def hashtag_trends(counts: DataFrame, seconds: int, k: int = 10) -> DataFrame:
+    """The ``k`` most used hashtags of each window and their change since the window before.
+
+    ``counts`` (window_start, hashtag, posts) may hold several partial counts of a window.
+    """
+    totals = counts.groupBy("window_start", "hashtag").agg(F.sum("posts").alias("posts"))
+    earlier = Window.partitionBy("hashtag").orderBy("window_start")
+    is_next = F.unix_seconds("window_start") - F.unix_seconds(F.lag("window_start").over(earlier)) == seconds
+    change = F.col("posts") - F.when(is_next, F.lag("posts").over(earlier)).otherwise(0)
+    best = Window.partitionBy("window_start").orderBy(F.desc("posts"), "hashtag")
+    ranked = totals.withColumn("change", change).withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+    return ranked.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {int(seconds)} SECONDS")).alias("window_end"),
+                         "position", "hashtag", "posts", "change")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .graph import top_k
+from .ordering import running_totals
 
 
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -205,3 +206,27 @@ SELECT (SELECT count(*) FROM {products}) AS products_rows,
 def overview_sql(spark, products: str, sales: str, sellers: str) -> DataFrame:
     """The report row from SQL over named views: three sizes and mean revenue."""
     return spark.sql(OVERVIEW_SQL.format(products=products, sales=sales, sellers=sellers))
+
+
+def revenue_classes(sales: DataFrame, products: DataFrame, parts: int, a_share: int = 80, b_share: int = 95) -> DataFrame:
+    """Every product's rank by revenue, and its class by the share of the total that better ones hold.
+
+    Orders are counted once, and only if they can be dated and priced. A product is in
+    class A while those before it hold under ``a_share`` percent of all revenue, in B
+    under ``b_share`` percent, else in C. Revenue is summed in whole cents, so shares
+    are exact. Ranks and shares are running totals over ranges of products.
+    """
+    orders = sales.select("order_id", "product_id", "date", "num_pieces_sold").dropDuplicates(["order_id"])
+    pieces = sales_by_product(orders.where("date is not null")).select("product_id", "pieces")
+    cents = F.coalesce(F.round(F.col("price").cast("double") * 100).cast("long") * F.col("pieces"), F.lit(0))
+    earned = products.select("product_id", "product_name", "price").join(pieces, "product_id", "left").select(
+        "product_id", "product_name", cents.alias("revenue_cents"), F.lit(1).alias("one"))
+    ranked = running_totals(earned, [F.desc("revenue_cents"), F.asc("product_id")], parts, ["revenue_cents", "one"])
+    total = F.broadcast(earned.agg(F.sum("revenue_cents").alias("total")))
+    share_before = 100 * (F.col("cum_revenue_cents") - F.col("revenue_cents"))
+    is_sold = F.col("total") > 0
+    return ranked.join(total).select(
+        "product_id", "product_name", "revenue_cents", F.col("cum_one").alias("position"),
+        F.when(is_sold, F.col("cum_revenue_cents") / F.col("total")).alias("cumulative_share"),
+        F.when(is_sold & (share_before < a_share * F.col("total")), "A")
+        .when(is_sold & (share_before < b_share * F.col("total")), "B").otherwise("C").alias("class"))

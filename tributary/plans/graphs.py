@@ -68,6 +68,11 @@ def page_rank_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def page_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search job: for every title word, the ten best-ranked pages whose title has it."""
+    return g.ranked_words(_titles(spark, data_dir), page_rank_scores(spark, data_dir))
+
+
 def link_in_degree_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most linked-to pages with titles ('xxxx' if missing)."""
     deg = g.in_degrees(_links(spark, data_dir))

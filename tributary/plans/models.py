@@ -9,13 +9,17 @@ input, and run that training job first when there is none yet.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.keys import in_test_split
+from ..functions.keys import fold_of, in_test_split
 from ..ml import features as mf
 from ..ml import models as mm
 from ..ml import serve
+from ..operators import drift
 from ..operators import heart as h
 from ..operators import metrics as m
 from ..schemas import HEART_SCHEMA, REVIEW_SCHEMA, SCORING_SCHEMA
@@ -295,3 +299,44 @@ def model_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = spark.read.parquet(out)
     report.show(truncate=False, vertical=True)
     return report
+
+
+def heart_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """The heart model trained and tested ``folds`` times, each patient being held out once.
+
+    The folds are fitted at the same time: each fit is many short jobs, which leave
+    executors idle when run one after the other.
+    """
+    out = fresh_dir(spark, "heart_cross_validation")
+    rows = _heart_training_rows(read_table(spark, data_dir, "heart_records")).withColumn("fold", fold_of("patient_id", folds)).persist()
+    held_out = F.col("fold")
+
+    def validate(fold: int) -> None:
+        counts = rows.agg(F.lit(fold).alias("fold"), F.count_if(held_out != fold).alias("train_rows"),
+                          F.count_if(held_out == fold).alias("test_rows"))
+        train = rows.where(held_out != fold)
+        if train.isEmpty():
+            empty = [F.lit(None).cast("double").alias(c) for c in TRAINING_METRICS]
+            counts.select("*", *empty).write.parquet(f"{out}/run={fold}")
+            return
+        scored = _scored_for_metrics(mm.boosted_trees_pipeline(h.FEATURES).fit(train), rows.where(held_out == fold)).persist()
+        _metrics_row(scored, counts, TRAINING_METRICS).write.parquet(f"{out}/run={fold}")
+        scored.unpersist()
+
+    try:
+        with ThreadPoolExecutor(folds) as pool:
+            list(pool.map(inheritable_thread_target(spark)(validate), range(1, folds + 1)))
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(out).drop("run")
+
+
+def scoring_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the patients to be scored differ from those the heart model learned from, per feature."""
+    train = _heart_training_rows(read_table(spark, data_dir, "heart_records")).where("not is_test")
+    requests = read_table(spark, data_dir, "scoring_requests").select(
+        *[F.col(theirs).alias(ours) for ours, theirs in REQUEST_FEATURES.items()])
+    moved = drift.feature_drift(train, requests, list(REQUEST_FEATURES), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return moved.select("feature", F.col("before_values").alias("train_values"), F.col("now_values").alias("request_values"),
+                        F.col("now_nulls").alias("request_nulls"), F.col("before_mean").alias("train_mean"),
+                        F.col("now_mean").alias("request_mean"), "drift")

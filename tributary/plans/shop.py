@@ -85,6 +85,12 @@ def top_sold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_sold(_sales(spark, data_dir), _products(spark, data_dir))
 
 
+def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All products ranked by revenue, in class A, B or C by the share of revenue they add up to."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return ops.revenue_classes(_sales(spark, data_dir), _products(spark, data_dir), parts)
+
+
 def load_clean_sales(sales: DataFrame, products: DataFrame, home: str) -> DataFrame:
     """Store checked sales by date under ``home``: ``clean`` ones, and the others with their reason.
 

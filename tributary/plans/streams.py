@@ -184,6 +184,15 @@ def posts_stored_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out").select("post_id", "created_at", "received_at", "text")
 
 
+def urgent_hashtag_trends(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
+    """The ten most used hashtags of urgent blood requests per five minutes, and how each rose or fell."""
+    run = fresh_dir(spark, "urgent_hashtag_trends")
+    _replay(spark, data_dir, "posts", "received_at", run, lambda posts: jobs.urgent_hashtag_counts(
+        posts, f"{run}/counts", f"{run}/checkpoint", seconds))
+    counts = sinks.stored_rows(spark, f"{run}/counts", "window_start timestamp, hashtag string, posts long")
+    return post_ops.hashtag_trends(counts, seconds)
+
+
 def streamed_product_revenue(spark: SparkSession, data_dir: str, files: int = 12) -> DataFrame:
     """Running revenue per product over sales that land as a folder of at least ``files`` files."""
     run = fresh_dir(spark, "streamed_product_revenue")

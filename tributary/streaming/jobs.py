@@ -225,13 +225,14 @@ def urgent_blood_requests(posts: DataFrame, out: str, checkpoint: str, trigger:
     return _start(wanted.writeStream.foreachBatch(_each_batch(sink)), checkpoint, trigger)
 
 
-def posts_stored_once(posts: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def posts_stored_once(posts: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                      shape=lambda new: new) -> StreamingQuery:
     """Append every post once, however often and however late it is delivered again.
 
     State holds each post's first delivery and the times of the micro-batches that met
     it first and last. A micro-batch stores the posts that it is the first to meet. Its time is
     part of the checkpoint, so a retried one decides alike. Of deliveries in one
-    micro-batch, the earliest received counts.
+    micro-batch, the earliest received counts. ``shape`` makes what is stored of the new posts.
     """
     met = (posts.select("post_id", F.struct("received_at", "created_at", "text").alias("delivery"),
                         F.current_timestamp().alias("now"))
@@ -239,11 +240,22 @@ def posts_stored_once(posts: DataFrame, out: str, checkpoint: str, trigger: dict
 
     def sink(batch, batch_id):
         new = batch.where("met = now").select("post_id", "first.created_at", "first.received_at", "first.text")
-        sinks.write_batch(new, out, batch_id)
+        sinks.write_batch(shape(new), out, batch_id)
     with scoped_conf(posts.sparkSession, DISK_STATE):
         return _start(met.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
 
 
+def urgent_hashtag_counts(posts: DataFrame, out: str, checkpoint: str, seconds: int = 300,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Hashtags of urgent blood requests per window of creation time, as partial counts per micro-batch.
+
+    Every post counts once. A late one adds to the window in which it was created, so
+    :func:`tributary.operators.posts.hashtag_trends` over all parts corrects what it told before.
+    """
+    return posts_stored_once(posts, out, checkpoint, trigger,
+                             lambda new: post_ops.posts_per_hashtag(post_ops.urgent(post_ops.tracked(new)), seconds))
+
+
 def product_revenue(sales: DataFrame, products: DataFrame, out: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Running sale rows and revenue per product, republished whole on each trigger.
