@@ -9,7 +9,8 @@ A conversation is rendered whole. Only one of more than ``TURNS`` turns is cut
 into parts of so many turns, each a sample of its own, so no row or group grows
 with the number of rows under one id. Every later part begins with turns that are
 repeated as context and not trained on: the last ``CONTEXT`` turns before it, and the
-system turns of the first and of the latest earlier part that has any. Turns that repeat
+system turns of the first and of the latest earlier part that has any. A part gives a view
+to those who speak in it, so the views grow with the turns, not with turns times speakers. Turns that repeat
 exactly count once; different turns with one number are ordered by speaker and
 text; turns without a number come first. A null text is an empty turn. Conversations without a named
 speaker give no row, as does an empty table; extra columns are ignored.
@@ -89,9 +90,8 @@ def perspective_views(turns: DataFrame) -> DataFrame:
         escaped(F.coalesce("text", F.lit(""))).alias("body")).distinct()
     samples = in_parts(rows).groupBy("conv_id", "part").agg(
         F.array_sort(F.collect_list(F.struct("turn", "speaker", "body", "repeated"))).alias("dialogue"))
-    people = rows.where("speaker is not null and speaker != 'system'").select(
-        F.col("conv_id").alias("conv"), F.col("speaker").alias("perspective")).distinct()
-    views = samples.join(people, samples.conv_id.eqNullSafe(people.conv))
+    speaks = lambda t: ~t["repeated"] & t["speaker"].isNotNull() & (t["speaker"] != "system")
+    views = samples.withColumn("perspective", F.explode(F.array_distinct(F.transform(F.filter("dialogue", speaks), lambda t: t["speaker"]))))
     own = lambda t: t["speaker"].eqNullSafe(F.col("perspective"))
     trained = lambda t: own(t) & ~t["repeated"]
     header = lambda t: F.when(own(t), F.lit("assistant")).when(
