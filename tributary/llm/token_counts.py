@@ -12,6 +12,7 @@ null ids pass through, and extra columns are ignored.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 
@@ -102,14 +103,19 @@ def worker_lengths(tokenizer_json: str, frequent: dict[str, int]) -> TokenLength
 def frequent_lengths(docs: DataFrame, tokenizer_path: str, size: int) -> dict[str, int]:
     """Token lengths of about the ``size`` most frequent pre-tokens of all texts.
 
-    A sketch that tracks a fixed number of entries is filled in every task and
-    merged, so what is moved and broadcast stays the same at any corpus size.
+    A sketch that tracks a fixed number of entries is filled in every task. Those of
+    about the square root of all tasks meet first, then the merged ones, so no task reads
+    every sketch, and what is broadcast stays the same at any corpus size.
     """
-    seen = docs.select(F.explode(F.split(F.regexp_replace("text", "\n", " \n"), " ")).alias("piece"))
-    top = seen.where(F.length("piece") < 40).agg(
-        F.expr(f"approx_top_k(piece, {size}, {4 * size})").alias("top")).first().top
+    tasks = docs.rdd.getNumPartitions()
+    seen = docs.select(F.explode(F.split(F.regexp_replace("text", "\n", " \n"), " ")).alias("piece"),
+                       (F.spark_partition_id() % max(1, math.isqrt(tasks))).alias("team"))
+    merged = seen.where(F.length("piece") < 40).groupBy("team").agg(F.expr(f"approx_top_k_accumulate(piece, {4 * size})").alias("sketch"))
+    # Grouped by a constant: a table without pre-tokens then has no sketch instead of an empty one, which cannot be read.
+    top = merged.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {4 * size})").alias("sketch")).select(
+        F.explode(F.expr(f"approx_top_k_estimate(sketch, {size})")).alias("found")).select("found.item").collect()
     tokenizer = load_tokenizer(tokenizer_path)
-    found = [r["item"] for r in top or [] if r["item"] is not None]
+    found = [r["item"] for r in top if r["item"] is not None]
     coded = tokenizer.encode_batch([_with_blank(p) for p in found], add_special_tokens=False)
     return {p: len(c.ids) for p, c in zip(found, coded)}
 
