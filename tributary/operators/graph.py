@@ -187,6 +187,79 @@ def steps_to(vertices: DataFrame, edges: DataFrame, target) -> DataFrame:
         links.unpersist()
 
 
+def around(vertices: DataFrame, edges: DataFrame, centres: DataFrame) -> DataFrame:
+    """``vertices`` with two flags: ``after``, a centre reaches the vertex, and ``before``, it reaches a centre.
+
+    Both searches share their rounds. Each round joins only the vertices reached last
+    to their links, and is checkpointed.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.select("src", "dst", F.lit(False).alias("back")).union(edges.select("dst", "src", F.lit(True)))
+    front = reached = centres.select("id", F.explode(F.array(F.lit(False), F.lit(True))).alias("back")).checkpoint()
+    rounds = 0
+    while not front.isEmpty():
+        ahead = links.join(front.withColumnRenamed("id", "src"), ["src", "back"], "left_semi")
+        front = ahead.select(F.col("dst").alias("id"), "back").distinct().join(reached, ["id", "back"], "left_anti").checkpoint()
+        reached, rounds = reached.unionByName(front), rounds + 1
+        if rounds % 20 == 0:
+            reached = reached.checkpoint()
+    flags = reached.groupBy("id").agg(F.bool_or(~F.col("back")).alias("after"), F.bool_or("back").alias("before"))
+    return vertices.join(flags, "id", "left").select(
+        *vertices.columns, *[F.coalesce(flag, F.lit(False)).alias(flag) for flag in ("after", "before")])
+
+
+def core_and_sides(edges: DataFrame) -> DataFrame:
+    """``id`` and ``part`` of every vertex: 'core', 'in', 'out' or 'other'.
+
+    The core is the largest set of vertices that all reach each other; of equally large
+    sets, the one with the smallest id. Vertices that reach it are 'in', those it reaches 'out'.
+
+    A well-linked vertex of the graph is its first centre. What reaches it and is reached
+    by it is one set; any other set lies wholly before it, wholly after it, or apart. These parts are
+    searched alike, all at once with a centre each, as long as one may hold a larger
+    set: in a web graph, the first centre usually settles it. The number of rounds follows
+    the longest shortest chain of links, not the number of vertices.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.where("src != dst").select("src", "dst").distinct().persist()
+    try:
+        vertices = build_vertices(edges).checkpoint()
+        least = vertices.agg(F.min("id").alias("id")).first().id
+        best = (1, least)                      # size and smallest id of the largest set so far
+        whole = None                           # the first centre's view of the whole graph, and its set
+        parts, inside = vertices.withColumn("part", F.lit(0).cast("long")), links.withColumn("part", F.lit(0).cast("long"))
+        while True:
+            # Only a vertex with links both in and out can be one of a larger set.
+            outgoing = inside.groupBy("part", F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out"))
+            incoming = inside.groupBy("part", F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in"))
+            weight = F.struct(F.least("out", "in"), F.xxhash64("id"))
+            centres = outgoing.join(incoming, ["part", "id"]).groupBy("part").agg(F.max_by("id", weight).alias("id")).checkpoint()
+            if centres.isEmpty():
+                break
+            seen = around(parts, inside, centres).checkpoint()
+            found = seen.where("after and before").groupBy("part").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("least"))
+            top = found.orderBy(F.desc("size"), "least").first()
+            if whole is None:
+                whole = (seen, top.least)
+            best = min(best, (top["size"], top.least), key=lambda found: (-found[0], found[1]))
+            rest = seen.where("not (after and before)").select("id", F.xxhash64("part", "after", "before").alias("part"))
+            sizes = rest.groupBy("part").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("least"))
+            worth = sizes.where((F.col("size") > 1) & ((F.col("size") > best[0]) | ((F.col("size") == best[0]) & (F.col("least") < best[1]))))
+            parts = rest.join(worth.select("part"), "part", "left_semi").select("id", "part").checkpoint()
+            if parts.isEmpty():
+                break
+            ends = lambda end: parts.select(F.col("id").alias(end), F.col("part").alias(f"{end}_part"))
+            inside = (inside.select("src", "dst").join(ends("src"), "src").join(ends("dst"), "dst")
+                      .where("src_part = dst_part").select("src", "dst", F.col("src_part").alias("part")).checkpoint())
+        if whole is None or whole[1] != best[1]:
+            whole = (around(vertices, links, vertices.where(F.col("id") == F.lit(best[1]))).checkpoint(), best[1])
+        side = (F.when(F.col("after") & F.col("before"), "core").when(F.col("before"), "in")
+                .when(F.col("after"), "out").otherwise("other"))
+        return whole[0].select("id", side.alias("part"))
+    finally:
+        links.unpersist()
+
+
 def suggested_contacts(edges: DataFrame, k: int = 5, busy_paths: int = 1_000_000) -> DataFrame:
     """For each vertex the ``k`` vertices, not yet linked to, that most of its contacts link to.
 

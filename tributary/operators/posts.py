@@ -174,3 +174,28 @@ def hashtag_trends(counts: DataFrame, seconds: int, k: int = 10) -> DataFrame:
     ranked = totals.withColumn("change", change).withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
     return ranked.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {int(seconds)} SECONDS")).alias("window_end"),
                          "position", "hashtag", "posts", "change")
+
+
+def activity_by_slot(posts: DataFrame, seconds: int) -> DataFrame:
+    """Posts of each known author per ``seconds``-long slot of creation time and text, with the first and last of them."""
+    slot = F.floor(F.unix_micros("created_at") / F.lit(seconds * 1_000_000)).alias("slot")
+    return posts.where("user_id is not null").groupBy("user_id", slot, "text").agg(
+        F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.count(F.lit(1)).alias("posts"))
+
+
+def sessions(activity: DataFrame, seconds: int) -> DataFrame:
+    """Sessions of each author: posts created at most ``seconds`` after the one before.
+
+    ``activity`` comes from :func:`activity_by_slot` and may hold a slot in several parts. Posts
+    of one slot are never further apart than a session allows, so whole slots are put
+    in order, not posts: an author who floods the feed has no more of them than any other.
+    """
+    slots = activity.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begins = slots.withColumn("begins", F.when(pause.isNull() | (pause > seconds * 1_000_000), F.col("first")))
+    placed = begins.select("user_id", "slot", F.last("begins", ignorenulls=True).over(in_order).alias("session_start"))
+    by_text = activity.join(placed, ["user_id", "slot"]).groupBy("user_id", "session_start", "text").agg(
+        F.max("last").alias("last"), F.sum("posts").alias("posts"))
+    return by_text.groupBy("user_id", "session_start").agg(
+        F.max("last").alias("session_end"), F.sum("posts").alias("posts"), F.count("text").alias("texts"))

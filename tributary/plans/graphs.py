@@ -73,6 +73,11 @@ def page_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.ranked_words(_titles(spark, data_dir), page_rank_scores(spark, data_dir))
 
 
+def link_graph_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site-structure job: the core of pages that all reach each other, and what leads into it or out of it."""
+    return g.core_and_sides(_links(spark, data_dir))
+
+
 def link_in_degree_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most linked-to pages with titles ('xxxx' if missing)."""
     deg = g.in_degrees(_links(spark, data_dir))

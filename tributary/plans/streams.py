@@ -193,6 +193,15 @@ def urgent_hashtag_trends(spark: SparkSession, data_dir: str, seconds: int = 300
     return post_ops.hashtag_trends(counts, seconds)
 
 
+def posting_sessions(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
+    """Each author's sessions of activity, to spot accounts that flood the feed or repeat themselves."""
+    run = fresh_dir(spark, "posting_sessions")
+    _replay(spark, data_dir, "posts", "received_at", run, lambda posts: jobs.author_activity(
+        posts, f"{run}/activity", f"{run}/checkpoint", seconds))
+    return post_ops.sessions(sinks.stored_rows(
+        spark, f"{run}/activity", "user_id long, slot long, text string, first timestamp, last timestamp, posts long"), seconds)
+
+
 def streamed_product_revenue(spark: SparkSession, data_dir: str, files: int = 12) -> DataFrame:
     """Running revenue per product over sales that land as a folder of at least ``files`` files."""
     run = fresh_dir(spark, "streamed_product_revenue")

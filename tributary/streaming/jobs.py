@@ -226,20 +226,21 @@ def urgent_blood_requests(posts: DataFrame, out: str, checkpoint: str, trigger:
 
 
 def posts_stored_once(posts: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                      shape=lambda new: new) -> StreamingQuery:
+                      shape=lambda new: new, keep=("received_at", "created_at", "text")) -> StreamingQuery:
     """Append every post once, however often and however late it is delivered again.
 
     State holds each post's first delivery and the times of the micro-batches that met
     it first and last. A micro-batch stores the posts that it is the first to meet. Its time is
     part of the checkpoint, so a retried one decides alike. Of deliveries in one
-    micro-batch, the earliest received counts. ``shape`` makes what is stored of the new posts.
+    micro-batch, the earliest received counts. ``shape`` makes what is stored of the new posts,
+    whose columns are ``keep``, the time of receipt first.
     """
-    met = (posts.select("post_id", F.struct("received_at", "created_at", "text").alias("delivery"),
+    met = (posts.select("post_id", F.struct(*keep).alias("delivery"),
                         F.current_timestamp().alias("now"))
            .groupBy("post_id").agg(F.min("delivery").alias("first"), F.min("now").alias("met"), F.max("now").alias("now")))
 
     def sink(batch, batch_id):
-        new = batch.where("met = now").select("post_id", "first.created_at", "first.received_at", "first.text")
+        new = batch.where("met = now").select("post_id", "first.*")
         sinks.write_batch(shape(new), out, batch_id)
     with scoped_conf(posts.sparkSession, DISK_STATE):
         return _start(met.writeStream.outputMode("update").foreachBatch(sink), checkpoint, trigger)
@@ -256,6 +257,17 @@ def urgent_hashtag_counts(posts: DataFrame, out: str, checkpoint: str, seconds:
                              lambda new: post_ops.posts_per_hashtag(post_ops.urgent(post_ops.tracked(new)), seconds))
 
 
+def author_activity(posts: DataFrame, out: str, checkpoint: str, seconds: int = 300,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """What each author posted when, as partial counts per micro-batch; every post counts once.
+
+    Sessions are not kept in state: :func:`tributary.operators.posts.sessions` reads them from all
+    parts, so a post that arrives late extends a session, or joins two, without a correction.
+    """
+    return posts_stored_once(posts.withColumn("user_id", F.col("user.id")), out, checkpoint, trigger,
+                             lambda new: post_ops.activity_by_slot(new, seconds), ("received_at", "created_at", "text", "user_id"))
+
+
 def product_revenue(sales: DataFrame, products: DataFrame, out: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Running sale rows and revenue per product, republished whole on each trigger.
