@@ -115,3 +115,12 @@ def test_pagerank_with_a_hot_source_matches_brute_force(spark):
     assert got.keys() == want.keys()
     for v in want:
         assert got[v] == pytest.approx(want[v], rel=1e-9)
+
+
+def test_a_round_of_a_search_leaves_links_and_vertices_in_place(spark):
+    links = spark.createDataFrame([(0, k) for k in range(1, 90)] + [(k, k + 1) for k in range(1, 90)], "id long, dst long")
+    with g.Neighbours(links, ["id"]) as near:
+        front = near.placed(spark.range(50)).checkpoint()
+        found = near.of(front)
+        assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        assert sorted(map(tuple, found.collect())) == sorted((r.id, r.dst) for r in links.collect() if r.id < 50)
