@@ -1,5 +1,6 @@
 """Graph jobs against plain SQL (PageRank as a recursive query), plus small cases."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +125,14 @@ def test_a_round_of_a_search_leaves_links_and_vertices_in_place(spark):
         found = near.of(front)
         assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
         assert sorted(map(tuple, found.collect())) == sorted((r.id, r.dst) for r in links.collect() if r.id < 50)
+
+
+def test_pagerank_runs_few_jobs_a_round(spark):
+    edges = [(k, (k * 7 + j) % 50) for k in range(50) for j in range(1, 4)]
+    rounds = 1 + int(np.ceil(np.log(1e-4 / 0.15) / np.log(0.85)))  # all vertices have three links in and out
+    spark.sparkContext.setJobGroup("ranks", "ranks")
+    try:
+        g.pagerank(spark, spark.range(50), spark.createDataFrame(edges, "src long, dst long")).collect()
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("ranks")) < 2 * rounds + 30
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

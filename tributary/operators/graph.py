@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import contextlib
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -143,8 +144,7 @@ class Neighbours:
 
 
 def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
-             tol: float = DEFAULT_TOL, reset: float = RESET_PROB, max_rounds: int = 10_000,
-             salts: int = 16) -> DataFrame:
+             tol: float = DEFAULT_TOL, reset: float = RESET_PROB, max_rounds: int = 10_000) -> DataFrame:
     """PageRank run until no vertex changes by more than ``tol``.
 
     Every vertex starts with rank = delta = ``reset``. In each round every
@@ -152,72 +152,32 @@ def pagerank(spark: SparkSession, vertex_ids: DataFrame, edges: DataFrame,
     out-edge; a receiver's new delta is (1 - reset) * sum and is added to its
     rank. When nothing is sent, ranks are scaled to sum to the vertex count.
 
-    Scale: weighted edges (parallel edges folded into one weight) are cached
-    once, hash-partitioned by source, so a round only moves the active deltas
-    to meet them; hot destinations are summed map-side before the shuffle.
-    Sources with very many out-edges (more than a 1/(4 x partitions) share of
-    all edges, so at most 4 x partitions of them) have their edges split over
-    ``salts`` buckets by destination, and only their deltas are copied to
-    every bucket: no task holds a hot source's whole edge list.
+    Scale: parallel edges are folded into one weight. A round shuffles only what is
+    sent, summed per receiver before it moves (see ``Neighbours``).
     Each round's deltas are checkpointed to the shared checkpoint folder: the
     plan stays one round deep however many rounds run, and a lost executor
     costs at most one round. Ranks are the sum of all checkpointed deltas,
     taken once at the end.
     """
-    checkpoint_root(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).persist()
-    n_edges = out_deg.agg(F.sum("out_degree")).first()[0] or 0
-    hot_above = max(1, n_edges // (4 * n_parts))
-    # At most 4 x partitions sources can pass this bar, so their ids are a
-    # small, bounded list of scalars.
-    hot_ids = [r.src for r in out_deg.filter(F.col("out_degree") > hot_above).select("src").collect()]
-    is_hot = F.col("src").isin(hot_ids) if hot_ids else F.lit(False)
-    weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
-                .join(out_deg, "src")
-                .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("w"),
-                        F.when(is_hot, F.pmod(F.xxhash64("dst"), F.lit(salts)))
-                        .otherwise(F.lit(0)).cast("int").alias("salt"))
-                .repartition(n_parts, *(["src", "salt"] if hot_ids else ["src"]))
-                .persist())
-    out_deg.unpersist()
-    all_salts = F.array(*[F.lit(i) for i in range(salts)])
-
-    def one_round(delta: DataFrame) -> DataFrame:
-        active = delta.filter(F.col("delta") > tol)
-        if not hot_ids:
-            joined = active.join(weighted, active["id"] == weighted["src"])
-        else:
-            spread = active.select("id", "delta", F.explode(
-                F.when(F.col("id").isin(hot_ids), all_salts).otherwise(F.array(F.lit(0)))).alias("s_"))
-            joined = spread.join(weighted, (spread["id"] == weighted["src"]) & (spread["s_"] == weighted["salt"]))
-        return (joined
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("delta") * F.col("w")).alias("s"))
-                .select("id", ((1.0 - reset) * F.col("s")).alias("delta")))
-
-    frontier = (vertex_ids.select("id").repartition(n_parts, "id")
-                .select("id", F.lit(reset).alias("delta")).checkpoint())
-    history = [frontier]
-    rounds = 0
-    try:
+    out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k")).join(out_deg, "src")
+                .select(F.col("src").alias("id"), "dst", (F.col("k") / F.col("out_degree")).alias("w")))
+    with Neighbours(weighted, ["id"]) as links:
+        frontier = links.placed(vertex_ids.select("id")).select("id", F.lit(reset).alias("delta")).checkpoint()
+        history = [frontier]
         while True:
-            frontier = one_round(frontier).checkpoint()
-            rounds += 1
+            sent = links.of(frontier.where(F.col("delta") > tol)).groupBy(F.col("dst").alias("id")).agg(
+                F.sum(F.col("delta") * F.col("w")).alias("s"))
+            frontier = sent.select("id", ((1.0 - reset) * F.col("s")).alias("delta")).checkpoint()
             if frontier.isEmpty():
                 break
             history.append(frontier)
-            if rounds >= max_rounds:
+            if len(history) > max_rounds:
                 raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-        log.info("PageRank converged after %d rounds", rounds)
-        total = history[0]
-        for h in history[1:]:
-            total = total.unionByName(h)
-        rank = total.groupBy("id").agg(F.sum("delta").alias("rank")).checkpoint()
-        factor = rank.agg((F.count(F.lit(1)) / F.sum("rank")).alias("f")).first()["f"]
-        return rank.select("id", (F.col("rank") * F.lit(factor)).alias("rank"))
-    finally:
-        weighted.unpersist()
+        log.info("PageRank converged after %d rounds", len(history))
+        rank = reduce(DataFrame.union, history).groupBy("id").agg(F.sum("delta").alias("rank")).checkpoint()
+    factor = rank.agg((F.count(F.lit(1)) / F.sum("rank")).alias("f")).first()["f"]
+    return rank.select("id", (F.col("rank") * F.lit(factor)).alias("rank"))
 
 
 def search(starts: DataFrame, links: DataFrame) -> DataFrame:
