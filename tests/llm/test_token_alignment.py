@@ -64,3 +64,28 @@ def test_alignment_matches_a_plain_version(spark):
         rows = {r.doc_id or 0: tuple(r)[1:] for r in got.collect()}
         assert [rows[i] for i in range(len(texts))] == want
     assert token_alignment.alignment(docs.limit(0), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")).count() == 0
+
+
+def tokenizers():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as bpe, open(tokenizer("piece_bpe_32k.model"), "rb") as piece:
+        return token_alignment.Tokenizers(bpe.read(), piece.read())
+
+
+def test_a_word_is_tokenised_once():
+    both, met = tokenizers(), []
+    encode = both.encode
+    both.encode = lambda words: met.extend(words) or encode(words)
+    words = token_alignment.Words(both)
+    words.numbered(["the cat sat", "the cat ran"])
+    numbers, at = words.numbered(["ran the cat", "a ▁ mark", "sat"])
+    assert met == ["the", "cat", "sat", "ran", "a", "▁", "mark"]
+    assert numbers.tolist() == [3, 0, 1, 2] and at.tolist() == [0, 3, 3, 4]
+
+
+def test_words_have_the_tokens_of_the_whole_text():
+    both, r = tokenizers(), random.Random(5)
+    for _ in range(3000):
+        text = "".join(r.choices([" ", " ", "\n", "\t", "\u00a0", "\x1c", "\u2003", "a", "the", "'s", "7", ".", "é", "漢"], k=r.randint(1, 12)))
+        [whole] = both.encode([text])
+        parts = both.encode(both.words(text))
+        assert [sum(side, []) for side in zip(*parts)] == list(whole), repr(text)
