op6_ngram_jaccard_join: keep shingle sets in place, filter texts before their join

Symptom: The Jaccard join shuffled eight times its input.
Evidence: Over 0.51 GB of documents it wrote 4,214 MB of shuffle and read 5,130 MB. All shingle sets moved anew for each check of links, all texts moved to find those of the candidates, and shingles were ranked by rarity twice.
Fix: The sets are dealt out by node once and stay on the executors' disks, so only pairs and partner sets move. A Bloom filter of fixed size drops most other texts before the join, and the ranking is stored once. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 995 -> 967 s, shuffle 4.70 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 4.26 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5561 -> 4877 s, shuffle 53.46 -> 33.53 GB, spill 2.02 -> 0.00 GB, read 36.35 -> 44.46 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 0.6 GB of input CPU 822 -> 947 s, shuffle 2.54 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.98 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -41,7 +41,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.components import connected_components
-from tributary.llm.shared import rows_of, stored, text_mark
+from tributary.llm.shared import FILTERED_JOIN, kept_in_place, rows_of, stored, text_mark
+from tributary.session import scoped_conf
 
 N = 5
 FEW = 8                  # mean number of hubs in a list up to which all are compared
@@ -189,20 +190,35 @@ def _small_links(profiles: DataFrame) -> DataFrame:
         .select(F.col("node").alias("a"), F.col("lead.node").alias("b")).distinct()
 
 
-def _shared_lists(profiles: DataFrame) -> DataFrame:
-    """(h, node, n) of lists with several sets, for sets that share enough of them to be linked."""
+def _shares_enough() -> Column:
+    """Whether a set of n shingles shares ``count`` lists, as many as a link needs at least."""
+    return F.col("count") >= _needed(F.ceil(0.75 * F.col("n")))
+
+
+def _shared_lists(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(h, node, n) of lists with several sets, for sets that share enough of them to be linked.
+
+    Also (node, n, count): how many lists each set shares.
+    """
     one = Window.partitionBy("h")
     rows = profiles.select(F.explode("lists").alias("h"), "node", "n")
     rows = rows.select("h", "node", "n", F.min("node").over(one).alias("low"), F.max("node").over(one).alias("top"))
     rows = stored(rows.where("low != top").dropDuplicates(["h", "node"]).select("h", "node", "n"), "shared-lists")
-    able = rows.groupBy("node", "n").count().where(F.col("count") >= _needed(F.ceil(0.75 * F.col("n"))))
-    return stored(rows.join(able.select("node"), "node", "left_semi"), "candidate-lists")
+    counts = stored(rows.groupBy("node", "n").count(), "list-counts")
+    able = counts.where(_shares_enough())
+    return stored(rows.join(able.select("node"), "node", "left_semi"), "candidate-lists"), counts
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+    """The pairs (a, b) whose whole sets are similar enough.
+
+    ``sets`` stay where they are: only the pairs move to them. A set can be ``b`` of very many
+    pairs, so these sets are read anew for a join that can split them over tasks.
+    """
+    pairs = stored(pairs, "pairs")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+    right = stored(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
+                   .join(pairs.select("b").distinct(), "b", "left_semi"), "partner-sets")
     both = pairs.join(left, "a").join(right, "b")
     both = both.select("a", "b", (F.size("of_a") + F.size("of_b")).alias("total"),
                        F.size(F.array_intersect("of_a", "of_b")).alias("common"))
@@ -234,21 +250,19 @@ def _rarest_lists(lists: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFr
     """
     rows = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = rows.groupBy("h").agg(F.min("root").alias("low"), F.max("root").alias("top")).where("low != top")
-    able = rows.join(mixed.select("h"), "h", "left_semi").groupBy("node", "n").count().where(
-        F.col("count") >= _needed(F.ceil(0.75 * F.col("n"))))
-    full = stored(sets.join(able.select("node", "n"), "node").select("node", "n", F.explode("shingles").alias("h")),
-                  "candidate-shingles")
+    able = stored(rows.join(mixed.select("h"), "h", "left_semi").groupBy("node", "n").count()
+                  .where(_shares_enough()).select("node", "n"), "candidates")
+    full = sets.join(able, "node").select("node", "n", F.explode("shingles").alias("h"))
     shared = full.groupBy("h").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
     known = full.join(shared, "h").groupBy("node", "n").agg(F.array_sort(F.collect_list(F.struct("k", "h"))).alias("shared"))
-    kernels = known.select("node", "n", F.xxhash64(F.array_sort("shared.h")).alias("kernel"))
-    hubs = kernels.groupBy("kernel").agg(F.min(F.struct("n", "node")).alias("hub")).select(
-        F.col("hub.node").alias("node"), F.lit(True).alias("hub"))
-    known = known.join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", F.lit(False)))
     # Shingles of one set alone are the rarest and come first, without a list.
     room = (F.col("n") - F.ceil(0.75 * F.col("n")) + 1 - (F.col("n") - F.size("shared"))).cast("int")
-    rarest = known.withColumn("room", room).where("room > 0").select(
-        "node", "n", "hub", F.size("shared").alias("known"),
-        F.posexplode(F.slice("shared", F.lit(1), F.col("room"))["h"]).alias("place", "h"))
+    known = stored(known.select("node", "n", F.xxhash64(F.array_sort("shared.h")).alias("kernel"), F.size("shared").alias("known"),
+                                F.slice("shared", F.lit(1), F.greatest(room, F.lit(0)))["h"].alias("rarest")), "rarest-shingles")
+    hubs = known.groupBy("kernel").agg(F.min(F.struct("n", "node")).alias("hub")).select(
+        F.col("hub.node").alias("node"), F.lit(True).alias("hub"))
+    rarest = known.where(F.size("rarest") > 0).join(hubs, "node", "left").select(
+        "node", "n", F.coalesce("hub", F.lit(False)).alias("hub"), "known", F.posexplode("rarest").alias("place", "h"))
     return stored(rarest.select("h", "node", "n", "hub", (F.col("known") - F.col("place")).alias("rest")), "rarest-lists")
 
 
@@ -330,14 +344,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", text_mark(F.col("text")).alias("mark"), "text")
     profiles = stored(rows.mapInArrow(_profiles, f"doc_id {kind}, mark long, node long, n int, "
                                       "lists array<long>, subsets array<long>"), "shingle-profiles")
-    lists = _shared_lists(profiles)
-    wanted = profiles.join(lists.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+    lists, counts = _shared_lists(profiles)
+    # One row of each set. The condition is applied to the stored rows, which lets Spark filter the texts by them.
+    wanted = profiles.join(counts.select("node", "count"), "node").groupBy("node", "n", "count").agg(
         F.min(F.struct("doc_id", "mark")).alias("row"))
-    wanted = wanted.select("node", F.col("row.doc_id").alias("id"), F.col("row.mark").alias("row_mark"))
-    texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.id) & (rows.mark == wanted.row_mark)).select("node", "text")
-    sets = stored(texts.mapInArrow(_sets, "node long, shingles array<long>, bits array<long>").dropDuplicates(["node"]), "shingle-sets")
+    wanted = stored(wanted.select("node", "n", "count", F.col("row.doc_id").alias("id"), F.col("row.mark").alias("row_mark")),
+                    "set-rows").where(_shares_enough())
+    texts = rows.join(wanted, (rows.mark == wanted.row_mark) & rows.doc_id.eqNullSafe(wanted.id)).select("node", "text")
+    with scoped_conf(docs.sparkSession, FILTERED_JOIN):
+        sets = kept_in_place(texts.mapInArrow(_sets, "node long, shingles array<long>, bits array<long>").dropDuplicates(["node"]))
     links = stored(_small_links(profiles).union(_linked(_family_pairs(lists), sets)), "family-links")
     roots = _components(lists, sets, links)
+    sets.unpersist()
     placed = profiles.select("doc_id", "mark", "node", "n").join(roots, "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     first = placed.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "mark")).alias("first"))

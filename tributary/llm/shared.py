@@ -3,15 +3,29 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.session import fresh_dir
+from tributary.session import fresh_dir, scoped_conf
 
 # The ASCII white space that separates words: space, tab, line breaks.
 BLANKS = r"[\x20\x09-\x0D]"
 BLOCK = 1_000_000        # bytes of text that a Python worker handles at once
 
+# Before a join, Spark may drop rows that a Bloom filter of the other side rules out;
+# by default only for large scans. The other side must be a table read with a condition.
+# The filter has 8 MB at any data size: made for some millions of wanted rows, it lets
+# more of the others through to the join as these become more.
+FILTERED_JOIN = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(8 * 2**23),
+    "spark.sql.optimizer.runtimeFilter.number.threshold": "1",
+}
+
 
 def parts_of(batch, column: int, size: int = BLOCK):
     """Slices of an Arrow batch with about ``size`` bytes in a text or binary column."""
@@ -33,6 +47,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept_in_place(df: DataFrame) -> DataFrame:
+    """The rows kept on the executors' disks, dealt out as the plan's last shuffle left them.
+
+    Joins on that shuffle's key move only the other side. Call ``unpersist`` after the last one.
+    """
+    with scoped_conf(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "false"}):
+        return df.persist(StorageLevel.DISK_ONLY)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
