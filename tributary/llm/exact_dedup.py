op4_exact_dedup: move only repeated texts to compare them

Symptom: Exact dedup shuffled more than its input.
Evidence: Over 0.51 GB of documents it wrote 633 MB of shuffle; 506 MB of that were all texts, sent to a join that keeps only those whose hash comes several times.
Fix: Rows are grouped by hash first. The texts of groups with several rows are then picked by row, after a Bloom filter of fixed size has dropped most others, and compared byte by byte; equal texts fold together in each task. Results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 341 -> 262 s, shuffle 0.80 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.39 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 137 -> 36 MB; at 6 GB of input CPU 1523 -> 843 s, shuffle 8.07 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 12.80 -> 13.71 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 169 -> 136 MB; with hot keys, at 0.6 GB of input CPU 210 -> 182 s, shuffle 0.27 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.45 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 69 -> 36 MB.

@@ -15,29 +15,43 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.llm.shared import BLANKS, rows_of, stored, text_mark
-
-# Rows of one hash are compared in this many independent parts, so a group
-# that holds a large share of all rows is not one task's work.
-PARTS = 32
+from tributary.llm.shared import BLANKS, FILTERED_JOIN, rows_of, stored, text_mark
+from tributary.session import scoped_conf
 
 
 def squeezed(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), BLANKS + "+", "")
 
 
-def _mixed_texts(docs: DataFrame, digests: DataFrame, hash_chars: int) -> DataFrame:
-    """(key, text, variant) of hashes that stand for more than one text."""
-    repeated = digests.groupBy("key").count().where("count > 1").select("key")
-    repeated = repeated.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    texts = docs.select(squeezed(F.col("text")).alias("body"),
-                        F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part"))
-    texts = texts.withColumn("key", F.substring(F.sha2("body", 256), 1, hash_chars))
-    by_part = (texts.join(repeated, ["key", "part"], "left_semi")
-               .groupBy("key", "part").agg(F.min("body").alias("low"), F.max("body").alias("high")))
-    mixed = (by_part.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-             .where("low != high").select("key"))
-    return stored(mixed, "mixed-hashes")
+def _key(body: Column, hash_chars: int) -> Column:
+    return F.substring(F.sha2(body, 256), 1, hash_chars)
+
+
+def _mixed_texts(docs: DataFrame, repeated: DataFrame, hash_chars: int) -> DataFrame:
+    """The hashes that stand for more than one text among the rows ``repeated`` (doc_id, mark).
+
+    Equal texts fold together in each task, so a large group is not one task's work.
+    """
+    texts = docs.select("doc_id", text_mark(F.col("text")).alias("mark"), squeezed(F.col("text")).alias("body"))
+    repeated = repeated.select(F.col("doc_id").alias("id"), F.col("mark").alias("repeated_mark"))
+    texts = texts.join(repeated, (texts.mark == repeated.repeated_mark) & texts.doc_id.eqNullSafe(repeated.id), "left_semi")
+    with scoped_conf(docs.sparkSession, FILTERED_JOIN):
+        texts = stored(texts.select(_key(F.col("body"), hash_chars).alias("key"), "body"), "repeated-texts")
+    return texts.distinct().groupBy("key").count().where("count > 1").select("key")
+
+
+def _grouped(members: DataFrame) -> DataFrame:
+    """Each row with the row that stays of those with its key and body."""
+    best = members.groupBy("key", "body").agg(
+        F.min(F.struct((-F.col("n_points")).alias("shorter"), "doc_id", "mark")).alias("best"),
+        F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    out = members.join(best, ["key", "body"], "left")
+    keep_id = F.when(F.col("best").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id"))
+    stays = F.col("best").isNull() | (F.col("doc_id").eqNullSafe(F.col("best.doc_id"))
+                                      & (F.col("mark") == F.col("best.mark")))
+    return out.select("doc_id", keep_id.alias("keep_id"),
+                      F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+                      stays.alias("kept"), "text_sha256", "mark")
 
 
 def exact_groups(docs: DataFrame, hash_chars: int = 32) -> DataFrame:
@@ -54,29 +68,18 @@ def exact_groups(docs: DataFrame, hash_chars: int = 32) -> DataFrame:
         F.length(F.coalesce("text", F.lit(""))).alias("n_points"),
         text_mark(F.col("text")).alias("mark"),
     ).withColumn("key", F.substring("text_sha256", 1, hash_chars)), "text-digests")
-    mixed = _mixed_texts(docs, digests, hash_chars)
+    by_hash = stored(_grouped(digests.withColumn("body", F.lit(""))), "hash-groups")
+    mixed = _mixed_texts(docs, by_hash.where("group_size > 1"), hash_chars)
     if mixed.isEmpty():
-        members = digests.withColumn("body", F.lit(""))
-    else:
-        # Different texts met under one hash: the text itself joins the key.
-        hit = docs.select("doc_id", squeezed(F.col("text")).alias("body"),
-                          text_mark(F.col("text")).alias("mark"))
-        hit = (hit.withColumn("key", F.substring(F.sha2("body", 256), 1, hash_chars))
-               .join(mixed, "key", "left_semi").distinct()
-               .select(F.col("doc_id").alias("hit_id"), F.col("mark").alias("hit_mark"), "body"))
-        members = digests.join(hit, digests.doc_id.eqNullSafe(hit.hit_id)
-                               & (digests.mark == hit.hit_mark), "left").drop("hit_id", "hit_mark")
-        members = members.withColumn("body", F.coalesce("body", F.lit("")))
-    best = members.groupBy("key", "body").agg(
-        F.min(F.struct((-F.col("n_points")).alias("shorter"), "doc_id", "mark")).alias("best"),
-        F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
-    out = members.join(best, ["key", "body"], "left")
-    keep_id = F.when(F.col("best").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id"))
-    stays = F.col("best").isNull() | (F.col("doc_id").eqNullSafe(F.col("best.doc_id"))
-                                      & (F.col("mark") == F.col("best.mark")))
-    return out.select("doc_id", keep_id.alias("keep_id"),
-                      F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                      stays.alias("kept"), "text_sha256", "mark")
+        return by_hash
+    # Different texts met under one hash: the text itself joins the key.
+    hit = docs.select("doc_id", squeezed(F.col("text")).alias("body"), text_mark(F.col("text")).alias("mark"))
+    hit = (hit.withColumn("key", _key(F.col("body"), hash_chars))
+           .join(mixed, "key", "left_semi").distinct()
+           .select(F.col("doc_id").alias("hit_id"), F.col("mark").alias("hit_mark"), "body"))
+    members = digests.join(hit, digests.doc_id.eqNullSafe(hit.hit_id)
+                           & (digests.mark == hit.hit_mark), "left").drop("hit_id", "hit_mark")
+    return _grouped(members.withColumn("body", F.coalesce("body", F.lit(""))))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
